@@ -24,3 +24,11 @@ def test_matches_reference_sql(spark, sf001, name, key):
 def test_backtest_has_samples(spark, sf001):
     row = backtest.backtest_report(spark, sf001).collect()[0]
     assert row.sample_cnt > 0
+
+
+def test_normality_report_matches_reference_sql(spark, sf001):
+    from slicecast.plans.diagnostics import normality_report
+    df = normality_report(spark, sf001)
+    assert df.count() > 0
+    assert_matches_sql(df, load("normality_report"), sf001,
+                       ("metric_name", "segment_type", "segment_value"), rel=1e-7)
