@@ -39,7 +39,7 @@ def intraday_profile(spark: SparkSession, data_dir: str, eval_start="2026-06-06"
                     F.try_divide(F.col("base_req_cnt"), F.col("hist_daily_total")).alias("slot_share")))
 
 
-def forecast_issue_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def issued_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per task-day, the latest non-shadow issue of the full-day forecast."""
     return current_issues(read_issues(spark, data_dir))
 
@@ -47,7 +47,7 @@ def forecast_issue_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_total_rows(spark: SparkSession, data_dir: str, eval_start, eval_end) -> DataFrame:
     """Dense rows with the three day-total forecasts and the actual (``_actual``)."""
     df = _dense(spark, data_dir, eval_start, eval_end)
-    issued = forecast_issue_current(spark, data_dir).select(
+    issued = issued_in_force(spark, data_dir).select(
         "task_id", "pt_d", F.col("forecast_req").alias("issued_day_total"))
     return (df.withColumn("base_day_total", F.sum("base_req_cnt").over(_task_day()))
             .join(issued, ["task_id", "pt_d"], "left")
