@@ -13,14 +13,21 @@ numpy fit runs per task-day on a handful of rows (one per distinct alpha).
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slicecast.functions import curve_value
 
+# The per-group fit ships to Python workers by value, so executors need numpy
+# and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 B_RANGE = (0.05, 8.0)
 C_RANGE = (-8.0, 8.0)
 

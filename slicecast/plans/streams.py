@@ -16,7 +16,9 @@ from slicecast.streaming.events import (
     latest_per_key,
     read_log,
     run_event_stream,
+    slice_totals_of,
     stream_slices,
+    utc_day,
     write_batch,
 )
 
@@ -93,7 +95,6 @@ def stream_delivery_audit(spark: SparkSession, data_dir: str, lateness_minutes:
     """Per task and UTC day: rows, distinct events, re-deliveries and events
     beyond the lateness limit with the requests they carried."""
     ev = read_table(spark, data_dir, "bid_events")
-    from slicecast.streaming.events import utc_day
     late_us = lateness_minutes * 60_000_000
     distinct = (ev.groupBy("event_id", "task_id", "ts", "req_cnt", "win_cnt", "cost", "value", "received_at")
                 .agg(F.count(F.lit(1)).alias("_copies")))
@@ -112,8 +113,9 @@ def stream_batch_reconciliation(spark: SparkSession, data_dir: str, lateness_min
     """Stream slices next to the batch bid log on the stream's days, full outer
     match on the key, to find slices lost, doubled or dropped as late."""
     stream = event_slice_stream(spark, data_dir, lateness_minutes)
-    days = [r[0] for r in stream.select("pt_d").distinct().collect()]
-    log = read_bid_log(spark, data_dir).where(F.col("pt_d").isin(days))
+    # One row per day of the stream: a size bounded by the calendar, so broadcast.
+    days = stream.select("pt_d").distinct()
+    log = read_bid_log(spark, data_dir).join(F.broadcast(days), "pt_d", "left_semi")
     s = stream.select(*KEY, F.col("req_cnt").alias("stream_req"), F.col("cost").alias("stream_cost"))
     g = log.select(*KEY, F.col("req_cnt").alias("log_req"), F.col("cost").alias("log_cost"))
     j = s.join(g, KEY, "full")
@@ -127,5 +129,4 @@ def stream_batch_reconciliation(spark: SparkSession, data_dir: str, lateness_min
 
 def stream_event_counts(spark: SparkSession, data_dir: str, lateness_minutes: int = 120) -> DataFrame:
     """Batch form of the slice stream over the whole event table, for checks."""
-    from slicecast.streaming.events import slice_totals_of
     return slice_totals_of(counted_events(read_table(spark, data_dir, "bid_events"), lateness_minutes))
