@@ -18,7 +18,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,39 +50,62 @@ def _profile(x, w, wy, b, c):
     return a, a * a * den - 2.0 * a * num
 
 
-def fit_curve(x: np.ndarray, w: np.ndarray, wy: np.ndarray, ss: float):
-    """Fit (a, b, c) in the box; return them and the weighted squared error.
+_OFFSETS = np.linspace(-1.0, 1.0, 9)
+_MOVES_B = np.array([-1.0, 1.0, 0.0, 0.0, -1.0, -1.0, 1.0, 1.0])
+_MOVES_C = np.array([0.0, 0.0, -1.0, 1.0, -1.0, 1.0, -1.0, 1.0])
 
-    ``ss`` is the constant part of the error, sum of w * y^2. A coarse grid over
-    (b, c) is refined by pattern search from the best few cells; a is in closed
-    form for every (b, c).
+
+def fit_curve(x: np.ndarray, w: np.ndarray, wy: np.ndarray, ss: float,
+              starts: int = 6, max_levels: int = 60):
+    """Fit (a, b, c) in the box; a is in closed form for every (b, c).
+
+    ``ss`` is the constant part of the error, sum of w * y^2. The best cells of
+    a coarse 81 x 81 grid over (b, c) are refined together by zooming: each
+    level evaluates a 9 x 9 stencil around every start in one vectorized step,
+    moves to its best point and shrinks the stencil only when that point is not
+    on an open edge, so a start can travel along a valley. The winner is then
+    polished by an expanding pattern search to 1e-12.
     """
     bs = np.linspace(*B_RANGE, 81)
     cs = np.linspace(*C_RANGE, 81)
     bb, cc = np.meshgrid(bs, cs, indexing="ij")
     _, err = _profile(x, w, wy, bb, cc)
-    flat = np.argsort(err, axis=None)[:6]
-    best = (np.inf, 0.0, 0.0, 0.0)
-    for idx in flat:
-        i, j = np.unravel_index(idx, err.shape)
-        b, c = bs[i], cs[j]
-        step_b, step_c = (bs[1] - bs[0]), (cs[1] - cs[0])
-        a, e = _profile(x, w, wy, np.array(b), np.array(c))
-        e = float(e)
-        while step_b > 1e-10 or step_c > 1e-10:
-            cand_b = np.clip(b + step_b * np.array([-1, 1, 0, 0, -1, -1, 1, 1]), *B_RANGE)
-            cand_c = np.clip(c + step_c * np.array([0, 0, -1, 1, -1, 1, -1, 1]), *C_RANGE)
-            ca, ce = _profile(x, w, wy, cand_b, cand_c)
-            k = int(np.argmin(ce))
-            if ce[k] < e - 1e-15 * max(1.0, abs(e)):
-                b, c, e = float(cand_b[k]), float(cand_c[k]), float(ce[k])
-            else:
-                step_b, step_c = step_b / 2, step_c / 2
-        if e < best[0]:
-            a, _ = _profile(x, w, wy, np.array(b), np.array(c))
-            best = (e, float(a), b, c)
-    _, a, b, c = best
-    return a, b, c
+    flat = np.argsort(err, axis=None)[:starts]
+    b0, c0 = bb.ravel()[flat], cc.ravel()[flat]
+    k = len(flat)
+    hb = np.full(k, bs[1] - bs[0])
+    hc = np.full(k, cs[1] - cs[0])
+    rows = np.arange(k)
+    for _ in range(max_levels):
+        big_b = np.clip(b0[:, None, None] + hb[:, None, None] * _OFFSETS[None, :, None], *B_RANGE)
+        big_c = np.clip(c0[:, None, None] + hc[:, None, None] * _OFFSETS[None, None, :], *C_RANGE)
+        big_b, big_c = np.broadcast_arrays(big_b, big_c)
+        _, e = _profile(x, w, wy, big_b, big_c)
+        i, j = np.unravel_index(e.reshape(k, -1).argmin(1), (9, 9))
+        b0, c0 = big_b[rows, i, j], big_c[rows, i, j]
+        open_b = ((i == 0) & (b0 > B_RANGE[0])) | ((i == 8) & (b0 < B_RANGE[1]))
+        open_c = ((j == 0) & (c0 > C_RANGE[0])) | ((j == 8) & (c0 < C_RANGE[1]))
+        settled = ~(open_b | open_c)
+        hb = np.where(settled, hb / 4, hb)
+        hc = np.where(settled, hc / 4, hc)
+        if np.all(np.maximum(hb, hc) < 1e-7):
+            break
+    _, e = _profile(x, w, wy, b0, c0)
+    m = int(np.argmin(e))
+    b, c, e = float(b0[m]), float(c0[m]), float(e[m])
+    step_b, step_c = 4 * hb[m], 4 * hc[m]
+    while step_b > 1e-12 or step_c > 1e-12:
+        cand_b = np.clip(b + step_b * _MOVES_B, *B_RANGE)
+        cand_c = np.clip(c + step_c * _MOVES_C, *C_RANGE)
+        _, ce = _profile(x, w, wy, cand_b, cand_c)
+        n = int(np.argmin(ce))
+        if ce[n] < e - 1e-15 * max(1.0, abs(e)):
+            b, c, e = float(cand_b[n]), float(cand_c[n]), float(ce[n])
+            step_b, step_c = step_b * 2, step_c * 2
+        else:
+            step_b, step_c = step_b / 2, step_c / 2
+    a, _ = _profile(x, w, wy, np.array(b), np.array(c))
+    return float(a), b, c
 
 
 def curve_sse(x, n_w, wy, wyy, a, b, c) -> float:
@@ -132,12 +155,18 @@ def fit_response_curves(log: DataFrame, start, end, hist_days: int = 7,
     served = (m.select("*", F.explode(F.sequence(F.lit(1), F.lit(hist_days))).alias("_lag"))
               .withColumn("pt_d", F.date_add("pt_d", F.col("_lag")))
               .where(F.col("pt_d").between(F.lit(start), F.lit(end))))
-    sums = (served.groupBy("task_id", "pt_d", "alpha")
-            .agg(*[F.sum(c).alias(c) for c in ("n", "w", "wy_cost", "wyy_cost", "wy_value", "wyy_value")]))
-    counts = (sums.groupBy("task_id", "pt_d")
-              .agg(F.sum("n").alias("_rows"), F.count(F.lit(1)).alias("_alphas"))
-              .where((F.col("_rows") >= min_rows) & (F.col("_alphas") >= min_alphas)))
-    eligible = sums.join(counts, ["task_id", "pt_d"], "left_semi")
+    # The fits are compute-heavy but their input is tiny in bytes, so adaptive
+    # execution would coalesce them into one task; an explicit hash partitioning
+    # on the group key keeps them spread, and the look-back sums, the
+    # eligibility window and the grouped apply all reuse it.
+    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    day = Window.partitionBy("task_id", "pt_d")
+    eligible = (served.repartition(parts, "task_id", "pt_d")
+                .groupBy("task_id", "pt_d", "alpha")
+                .agg(*[F.sum(c).alias(c) for c in ("n", "w", "wy_cost", "wyy_cost", "wy_value", "wyy_value")])
+                .withColumns({"_rows": F.sum("n").over(day), "_alphas": F.count(F.lit(1)).over(day)})
+                .where((F.col("_rows") >= min_rows) & (F.col("_alphas") >= min_alphas))
+                .drop("_rows", "_alphas"))
     return eligible.groupBy("task_id", "pt_d").applyInPandas(_fit_group, FIT_SCHEMA)
 
 
