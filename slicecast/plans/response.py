@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slicecast.config import ForecastParams, as_date
@@ -47,15 +47,15 @@ def response_projection(spark: SparkSession, data_dir: str, eval_start="2026-06-
     return df.select(*KEY, "alpha", "pred_remain", *CURVE_COLS, "proj_cost", "proj_value")
 
 
-def multiplier_rows(spark: SparkSession, data_dir: str, eval_start, eval_end) -> DataFrame:
-    """Per origin: budget and CPA alphas, the chosen one and its feasibility.
+def pacing_inputs(spark: SparkSession, data_dir: str, p: ForecastParams) -> DataFrame:
+    """Per origin: forecast and actual remaining requests, the day's curves, the
+    day-to-date cost and value, and the task's budget and CPA target.
 
     The state comes from the bid grid at the same key; origins without a bid-grid
     row have spent nothing yet.
     """
-    p = ForecastParams(eval_start=eval_start, eval_end=eval_end)
     origins = (dense_forecast_rows(spark, data_dir, p).where(F.col("time_slice") <= 46)
-               .select(*KEY, F.col("pred_win48").alias("pred_remain")))
+               .select(*KEY, F.col("pred_win48").alias("pred_remain"), "actual_remain"))
     curves = fitted_curves(spark, data_dir, p.start, p.end)
     log = read_bid_log(spark, data_dir, p.start, p.end)
     g = bidgrid.bid_grid(log)
@@ -63,9 +63,24 @@ def multiplier_rows(spark: SparkSession, data_dir: str, eval_start, eval_end) ->
     state = g.select(*KEY, F.sum("cost").over(cum).alias("cost_cum"),
                      F.sum("value").over(cum).alias("value_cum"))
     tasks = read_tasks(spark, data_dir).select("task_id", "budget", "target_cpa")
-    df = (origins.join(curves, ["task_id", "pt_d"], "inner")
-          .join(state, KEY, "left").join(tasks, "task_id", "left")
-          .fillna(0.0, ["cost_cum", "value_cum"]))
+    return (origins.join(curves, ["task_id", "pt_d"], "inner")
+            .join(state, KEY, "left").join(tasks, "task_id", "left")
+            .fillna(0.0, ["cost_cum", "value_cum"]))
+
+
+def chosen_alpha(traffic) -> Column:
+    """The smaller of the budget and the CPA multiplier for a traffic forecast."""
+    rem = F.col("budget") - F.col("cost_cum")
+    ab = resp.budget_alpha(rem, F.col("budget").isNotNull(), traffic,
+                           F.col("cost_a"), F.col("cost_b"), F.col("cost_c"), ALPHA_MAX)
+    ac = resp.cpa_alpha(F.col("cost_cum"), F.col("value_cum"), F.col("target_cpa"), traffic)
+    return F.least(ab, ac)
+
+
+def multiplier_rows(spark: SparkSession, data_dir: str, eval_start, eval_end) -> DataFrame:
+    """Per origin: budget and CPA alphas, the chosen one and its feasibility."""
+    p = ForecastParams(eval_start=eval_start, eval_end=eval_end)
+    df = pacing_inputs(spark, data_dir, p)
     rem = F.col("budget") - F.col("cost_cum")
     ab = resp.budget_alpha(rem, F.col("budget").isNotNull(), F.col("pred_remain"),
                            F.col("cost_a"), F.col("cost_b"), F.col("cost_c"), ALPHA_MAX)
