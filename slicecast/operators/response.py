@@ -114,44 +114,62 @@ def curve_sse(x, n_w, wy, wyy, a, b, c) -> float:
     return float(np.sum(n_w * f * f - 2.0 * f * wy + wyy))
 
 
-FIT_SCHEMA = T.StructType([
-    T.StructField("task_id", T.StringType()), T.StructField("pt_d", T.DateType()),
-    T.StructField("fit_rows", T.LongType()),
-    *[T.StructField(f"{k}_{p}", T.DoubleType()) for k in ("cost", "value") for p in "abc"],
-    T.StructField("cost_wsse", T.DoubleType()), T.StructField("value_wsse", T.DoubleType()),
-])
-
-
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    x = np.log(pdf["alpha"].to_numpy(float))
-    w = pdf["w"].to_numpy(float)
-    out = {"task_id": [pdf["task_id"].iloc[0]], "pt_d": [pdf["pt_d"].iloc[0]],
-           "fit_rows": [int(pdf["n"].sum())]}
-    for kind in ("cost", "value"):
-        wy, wyy = pdf[f"wy_{kind}"].to_numpy(float), pdf[f"wyy_{kind}"].to_numpy(float)
-        a, b, c = fit_curve(x, w, wy, float(wyy.sum()))
-        out[f"{kind}_a"], out[f"{kind}_b"], out[f"{kind}_c"] = [a], [b], [c]
-        out[f"{kind}_wsse"] = [max(curve_sse(x, w, wy, wyy, a, b, c), 0.0)]
-    return pd.DataFrame(out)[[f.name for f in FIT_SCHEMA.fields]]
+KINDS = ("cost", "value")
+
+
+def fit_schema(kinds=KINDS) -> T.StructType:
+    return T.StructType([
+        T.StructField("task_id", T.StringType()), T.StructField("pt_d", T.DateType()),
+        T.StructField("fit_rows", T.LongType()),
+        *[T.StructField(f"{k}_{p}", T.DoubleType()) for k in kinds for p in "abc"],
+        *[T.StructField(f"{k}_wsse", T.DoubleType()) for k in kinds],
+    ])
+
+
+FIT_SCHEMA = fit_schema()
+
+
+def _fitter(kinds):
+    names = [f.name for f in fit_schema(kinds).fields]
+
+    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = np.log(pdf["alpha"].to_numpy(float))
+        w = pdf["w"].to_numpy(float)
+        out = {"task_id": [pdf["task_id"].iloc[0]], "pt_d": [pdf["pt_d"].iloc[0]],
+               "fit_rows": [int(pdf["n"].sum())]}
+        for kind in kinds:
+            wy, wyy = pdf[f"wy_{kind}"].to_numpy(float), pdf[f"wyy_{kind}"].to_numpy(float)
+            a, b, c = fit_curve(x, w, wy, float(wyy.sum()))
+            out[f"{kind}_a"], out[f"{kind}_b"], out[f"{kind}_c"] = [a], [b], [c]
+            out[f"{kind}_wsse"] = [max(curve_sse(x, w, wy, wyy, a, b, c), 0.0)]
+        return pd.DataFrame(out)[names]
+
+    return fit_group
+
+
+# Per-request measures a curve can be fitted to: the logged column summed
+# over a slice, divided by the slice's requests.
+MEASURE_OF = {"cost": "cost", "value": "value", "win": "win_cnt"}
 
 
-def alpha_moments(log: DataFrame) -> DataFrame:
+def alpha_moments(log: DataFrame, kinds=KINDS) -> DataFrame:
     """Per task, day and alpha: row count, weight and weighted moments of the
-    per-request cost and value (weight = requests)."""
+    per-request measures (weight = requests)."""
     rows = log.where(F.col("alpha").isNotNull() & (F.col("alpha") > 0) & (F.col("req_cnt") > 0))
     r = F.col("req_cnt").cast("double")
+    sums = []
+    for k in kinds:
+        y = F.col(MEASURE_OF[k]).cast("double")
+        sums += [F.sum(y).alias(f"wy_{k}"), F.sum(y * y / r).alias(f"wyy_{k}")]
     return (rows.groupBy("task_id", "pt_d", "alpha")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(r).alias("w"),
-                 F.sum("cost").alias("wy_cost"), F.sum(F.col("cost") * F.col("cost") / r).alias("wyy_cost"),
-                 F.sum("value").alias("wy_value"),
-                 F.sum(F.col("value") * F.col("value") / r).alias("wyy_value")))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(r).alias("w"), *sums))
 
 
 def fit_response_curves(log: DataFrame, start, end, hist_days: int = 7,
-                        min_rows: int = 3, min_alphas: int = 2) -> DataFrame:
-    """Cost and value curves per task and day of ``start..end``, from the days
-    before it only."""
-    m = alpha_moments(log)
+                        min_rows: int = 3, min_alphas: int = 2, kinds=KINDS) -> DataFrame:
+    """Per-request curves (cost and value by default; ``win`` for the win rate)
+    per task and day of ``start..end``, from the days before it only."""
+    m = alpha_moments(log, kinds)
     served = (m.select("*", F.explode(F.sequence(F.lit(1), F.lit(hist_days))).alias("_lag"))
               .withColumn("pt_d", F.date_add("pt_d", F.col("_lag")))
               .where(F.col("pt_d").between(F.lit(start), F.lit(end))))
@@ -161,13 +179,14 @@ def fit_response_curves(log: DataFrame, start, end, hist_days: int = 7,
     # eligibility window and the grouped apply all reuse it.
     parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     day = Window.partitionBy("task_id", "pt_d")
+    moments = ["n", "w", *[f"{p}_{k}" for k in kinds for p in ("wy", "wyy")]]
     eligible = (served.repartition(parts, "task_id", "pt_d")
                 .groupBy("task_id", "pt_d", "alpha")
-                .agg(*[F.sum(c).alias(c) for c in ("n", "w", "wy_cost", "wyy_cost", "wy_value", "wyy_value")])
+                .agg(*[F.sum(c).alias(c) for c in moments])
                 .withColumns({"_rows": F.sum("n").over(day), "_alphas": F.count(F.lit(1)).over(day)})
                 .where((F.col("_rows") >= min_rows) & (F.col("_alphas") >= min_alphas))
                 .drop("_rows", "_alphas"))
-    return eligible.groupBy("task_id", "pt_d").applyInPandas(_fit_group, FIT_SCHEMA)
+    return eligible.groupBy("task_id", "pt_d").applyInPandas(_fitter(tuple(kinds)), fit_schema(kinds))
 
 
 ALPHA_GRID = [i / 4 for i in range(1, 17)]

@@ -3,12 +3,18 @@ weights for the learned forecasters, and how traffic error reaches the bid."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slicecast.config import ForecastParams, as_date
 from slicecast.functions import curve_value
 from slicecast.operators import bidgrid
+from slicecast.operators import response as resp
+from slicecast.operators.response import ALPHA_GRID
+from slicecast.plans.backtest import dense_forecast_rows
+from slicecast.plans.forecast import band_table, log_errors
 from slicecast.plans.models import SPAN, origin_features
 from slicecast.plans.response import chosen_alpha, pacing_inputs
 from slicecast.sources.bid_log import read_bid_log
@@ -125,3 +131,64 @@ def error_propagation(spark: SparkSession, data_dir: str, eval_start="2026-06-06
         "alpha_forecast", "alpha_actual", (F.col("alpha_forecast") - F.col("alpha_actual")).alias("alpha_gap"),
         "spend_forecast", "spend_actual", "budget_overrun_forecast", "budget_overrun_actual",
         "cpa_violation_forecast", "cpa_violation_actual")
+
+
+def forecast_bundle(spark: SparkSession, data_dir: str, eval_start="2026-06-06", eval_end=None,
+                    alphas=ALPHA_GRID, hist_days: int = 7, min_resid: int = 20) -> DataFrame:
+    """One answer per task, day, origin and candidate bid multiplier.
+
+    * ``natural_remain``: the corrected forecast of the day's remaining
+      requests, which do not depend on the bid;
+    * ``achieved_remain``: the requests won at that bid, natural remaining
+      times the fitted win-rate curve;
+    * ``next_req``: the next slice's requests, its baseline scaled by how the
+      last 12 slices ran against theirs;
+    * ``cost`` and ``value``: remaining requests times the cost and value curves;
+    * ``remain_lo`` / ``remain_hi`` and ``cost_lo`` / ``cost_hi``: the 5-95%
+      band from the previous days' log errors at the same slice (NULL with
+      fewer than ``min_resid`` residuals), and the cost it implies;
+    * ``within_budget``: whether the projected cost fits the budget left.
+
+    Curves come from the seven days before each day. The candidate grid is a
+    fixed list, so each origin becomes ``len(alphas)`` rows; the band table is
+    one row per day and slice.
+    """
+    p = ForecastParams(eval_start=eval_start, eval_end=eval_end)
+    start, end = p.start, p.end
+    dense = dense_forecast_rows(spark, data_dir, ForecastParams(
+        eval_start=start - dt.timedelta(days=hist_days), eval_end=end))
+    bands = band_table(log_errors(dense), hist_days)
+    day = Window.partitionBy("task_id", "pt_d").orderBy("time_slice")
+    origins = (dense.where((F.col("time_slice") <= 46) & (F.col("pt_d") >= F.lit(start)))
+               .withColumn("_base_next", F.lead("base_req_cnt", 1).over(day))
+               .select(*KEY, F.col("pred_win48").alias("natural_remain"),
+                       (F.col("_base_next") * (F.col("obs_win12") + 1.0) / (F.col("base_win12") + 1.0))
+                       .alias("next_req")))
+    log = read_bid_log(spark, data_dir, start - dt.timedelta(days=hist_days), end)
+    curves = resp.fit_response_curves(log.where(F.col("pt_d") < F.lit(end)), start, end,
+                                      hist_days, kinds=("win", "cost", "value"))
+    cum = Window.partitionBy("task_id", "pt_d").orderBy("time_slice").rowsBetween(Window.unboundedPreceding, 0)
+    spent = (bidgrid.bid_grid(log.where(F.col("pt_d") >= F.lit(start)))
+             .select(*KEY, F.sum("cost").over(cum).alias("cost_cum")))
+    tasks = read_tasks(spark, data_dir).select("task_id", "budget")
+    n = F.coalesce(F.col("n_resid"), F.lit(0).cast("bigint"))
+    ok = n >= min_resid
+    p1 = F.col("natural_remain") + 1.0
+    df = (origins.join(curves, ["task_id", "pt_d"], "inner")
+          .join(bands, ["pt_d", "time_slice"], "left")
+          .join(spent, KEY, "left").join(tasks, "task_id", "left")
+          .fillna(0.0, ["cost_cum"])
+          .withColumns({"remain_lo": F.when(ok, F.greatest(F.lit(0.0), p1 * F.exp(F.col("_q")[0]) - 1.0)),
+                        "remain_hi": F.when(ok, p1 * F.exp(F.col("_q")[1]) - 1.0)})
+          .withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in alphas]))))
+    win = curve_value("alpha", "win_a", "win_b", "win_c")
+    cost = curve_value("alpha", "cost_a", "cost_b", "cost_c")
+    value = curve_value("alpha", "value_a", "value_b", "value_c")
+    return df.select(
+        *KEY, "alpha", "natural_remain", (F.col("natural_remain") * win).alias("achieved_remain"),
+        "next_req", (F.col("natural_remain") * cost).alias("cost"),
+        (F.col("natural_remain") * value).alias("value"),
+        "remain_lo", "remain_hi", (F.col("remain_lo") * cost).alias("cost_lo"),
+        (F.col("remain_hi") * cost).alias("cost_hi"),
+        F.when(F.col("budget").isNotNull(),
+               F.col("natural_remain") * cost <= F.col("budget") - F.col("cost_cum")).alias("within_budget"))

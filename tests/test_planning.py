@@ -35,3 +35,25 @@ def test_loss_report_score_is_the_weighted_sum(spark, sf001):
 def test_origin_feature_table_has_one_row_per_origin(spark, sf001):
     df = planning.origin_feature_table(spark, sf001, "2026-06-01", "2026-06-03")
     assert df.count() == df.select("task_id", "pt_d", "time_slice").distinct().count() > 0
+
+
+def test_forecast_bundle_uses_the_fitted_curves(spark, sf001):
+    import math
+
+    from slicecast.plans import response
+
+    bundle = planning.forecast_bundle(spark, sf001, "2026-06-06")
+    curves = {(r.task_id, r.pt_d): r for r in
+              response.response_curve_fit(spark, sf001, "2026-06-06", "2026-06-06").collect()}
+    rows = bundle.collect()
+    assert rows
+    per_origin = {}
+    for r in rows:
+        per_origin.setdefault((r.task_id, r.pt_d, r.time_slice), []).append(r.alpha)
+        c = curves[(r.task_id, r.pt_d)]
+        f = c.cost_a / (1 + math.exp(-(c.cost_b * math.log(r.alpha) + c.cost_c)))
+        assert r.cost == pytest.approx(r.natural_remain * f, rel=1e-9, abs=1e-9)
+        assert 0 <= r.achieved_remain
+        if r.remain_lo is not None:
+            assert r.remain_lo <= r.remain_hi
+    assert all(sorted(a) == [i / 4 for i in range(1, 17)] for a in per_origin.values())
