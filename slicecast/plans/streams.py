@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slicecast.operators import response as resp
+from slicecast.plans.response import ALPHA_MAX
 from slicecast.session import new_work_dir
 from slicecast.sources.bid_log import read_bid_log
 from slicecast.sources.reference import read_tasks
@@ -130,3 +134,55 @@ def stream_batch_reconciliation(spark: SparkSession, data_dir: str, lateness_min
 def stream_event_counts(spark: SparkSession, data_dir: str, lateness_minutes: int = 120) -> DataFrame:
     """Batch form of the slice stream over the whole event table, for checks."""
     return slice_totals_of(counted_events(read_table(spark, data_dir, "bid_events"), lateness_minutes))
+
+
+REPLAN_SCHEMA = ("task_id string, pt_d date, time_slice int, pred_remain double, cost_cum double, "
+                 "value_cum double, remaining_budget double, alpha_b double, alpha_c double, alpha double")
+
+
+def replan_refresher(data_dir: str, out: str, hist_days: int = 7):
+    """``on_batch`` hook: for the touched task-days, refresh the remaining-traffic
+    forecast, refit the cost and value curves on the task's previous days of the
+    bid log, and solve for the multiplier that meets the budget and CPA limits
+    at every stream slice."""
+    def on_batch(spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
+        touched = touched.cache()
+        bounds = refresh.history_bounds(touched, hist_days)
+        if bounds is None:
+            touched.unpersist()
+            return
+        slices = stream_slices(spark, out, touched).cache()
+        totals = read_slice_totals(spark, data_dir, *bounds)
+        fc = refresh.remaining_forecast(slices, refresh.baseline_for(touched, totals, hist_days))
+        tasks = read_tasks(spark, data_dir).select("task_id", "budget", "target_cpa")
+        state = refresh.pacing(slices, tasks).select(*KEY, "cost_cum", "value_cum", "remaining_budget")
+        log = read_bid_log(spark, data_dir, *bounds).join(touched.select("task_id").distinct(), "task_id",
+                                                          "left_semi")
+        lo, hi = bounds[0] + dt.timedelta(days=hist_days), bounds[1] + dt.timedelta(days=1)
+        curves = resp.fit_response_curves(log, lo, hi, hist_days).join(touched, ["task_id", "pt_d"],
+                                                                         "left_semi")
+        df = (fc.select(*KEY, "pred_remain").join(state, KEY).join(curves, ["task_id", "pt_d"])
+              .join(tasks, "task_id", "left"))
+        traffic = F.col("pred_remain")
+        ab = resp.budget_alpha(F.col("remaining_budget"), F.col("budget").isNotNull(), traffic,
+                               F.col("cost_a"), F.col("cost_b"), F.col("cost_c"), ALPHA_MAX)
+        ac = resp.cpa_alpha(F.col("cost_cum"), F.col("value_cum"), F.col("target_cpa"), traffic)
+        rows = (df.withColumns({"alpha_b": ab, "alpha_c": ac})
+                .withColumn("alpha", F.least("alpha_b", "alpha_c"))
+                .select(*[c.split()[0] for c in REPLAN_SCHEMA.split(", ")]))
+        write_batch(rows, f"{out}/replans", batch_id)
+        slices.unpersist()
+        touched.unpersist()
+
+    return on_batch
+
+
+def replan_stream(spark: SparkSession, data_dir: str, lateness_minutes: int = 120,
+                  out_dir: str | None = None, source: str | None = None) -> DataFrame:
+    """Stream bid events and, at every slice a micro-batch closes or changes,
+    refresh remaining traffic, response curves and the bid multiplier; return
+    the latest plan per task and stream slice."""
+    out, ckpt = _dirs(spark, "replan_stream", out_dir)
+    run_event_stream(spark, source or table_path(data_dir, "bid_events"), out, ckpt, lateness_minutes,
+                     on_batch=replan_refresher(data_dir, out))
+    return latest_per_key(read_log(spark, f"{out}/replans", REPLAN_SCHEMA))

@@ -71,3 +71,15 @@ def test_stream_matches_the_batch_log(spark, sf0001, tmp_path):
     assert set(out) == set(exp)
     for k, e in exp.items():
         assert out[k].req_cnt == e[0] and out[k].event_cnt == e[4]
+
+
+def test_replan_stream_plans_every_stream_slice(spark, sf001, tmp_path):
+    plans = streams.replan_stream(spark, sf001, out_dir=str(tmp_path / "r")).collect()
+    pacing = {(r.task_id, r.pt_d, r.time_slice): r for r in
+              streams.stream_pacing_state(spark, sf001, out_dir=str(tmp_path / "p")).collect()}
+    assert plans
+    for r in plans:
+        p = pacing[(r.task_id, r.pt_d, r.time_slice)]
+        assert r.cost_cum == pytest.approx(p.cost_cum)
+        assert r.alpha == pytest.approx(min(r.alpha_b, r.alpha_c))
+        assert 0.0 <= r.alpha <= 4.0
