@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from slicecast.config import ForecastParams, as_date
 from slicecast.operators import bidgrid
 from slicecast.operators import models as ml
+from slicecast.operators.response import ALPHA_GRID
 from slicecast.operators.scoring import point_metric_aggs
 from slicecast.plans.backtest import dense_forecast_rows
 from slicecast.sources.bid_log import read_bid_log
@@ -150,3 +151,73 @@ def zero_inflated_win_model(spark: SparkSession, data_dir: str, split_day=SPLIT_
     model = ml.fit_zero_inflated(train, WIN_FEATURES, "next_win", WIN_COUNT_FEATURES)
     return (model.transform(test)
             .select(*KEY, F.col("next_win").alias("actual_next_win"), "p_nonzero", "magnitude", "pred_win"))
+
+
+OUTCOMES = ("win", "cost", "value")
+HORIZONS = ("next", "remain")
+
+
+def outcome_rows(spark: SparkSession, data_dir: str, start=SPAN[0], end=SPAN[1]) -> DataFrame:
+    """Bid-grid origins with the pacing state, the traffic forecasts, the bid in
+    force after the origin and the outcomes that followed.
+
+    The bid of the next slice drives the next-slice outcomes; the request-
+    weighted mean bid over the rest of the day drives the remaining ones. Both
+    windows are bounded by the day's 48 slices.
+    """
+    s, e = as_date(start), as_date(end)
+    g = win_features(spark, data_dir, s, e)
+    g = bidgrid.remaining_labels(g)
+    day = Window.partitionBy("task_id", "pt_d").orderBy("time_slice")
+    rest = day.rowsBetween(1, Window.unboundedFollowing)
+    g = g.withColumns({
+        "next_alpha": F.lead("alpha", 1).over(day),
+        "remain_alpha": F.try_divide(F.sum(F.col("alpha") * F.col("req_cnt")).over(rest),
+                                     F.sum(F.when(F.col("alpha").isNotNull(), F.col("req_cnt"))).over(rest)),
+    })
+    traffic = origin_features(spark, data_dir, s, e).select(*KEY, "l_pred48", "l_base_next")
+    return (g.join(traffic, KEY, "left").fillna(0.0, ["l_pred48", "l_base_next"])
+            .withColumns({"next_traffic": F.col("l_base_next"), "remain_traffic": F.col("l_pred48")}))
+
+
+def _bid_features(df: DataFrame, horizon: str, alpha) -> DataFrame:
+    la = F.log(F.greatest(F.lit(1e-3), alpha))
+    return df.withColumns({"la": la, "la_x_traffic": la * F.col(f"{horizon}_traffic"),
+                           "la2": la * la})
+
+
+def outcome_response_model(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY,
+                           alphas=None) -> DataFrame:
+    """Stage V2: next-slice and remaining wins, cost and value under every
+    candidate bid multiplier, from the pacing state at each held-out origin.
+
+    One log-linear MLlib regression per outcome and horizon is fitted on the
+    days before ``split_day`` with the logged bid; on held-out origins the
+    candidate bid replaces it. Only origins whose bid was logged train, so no
+    target is fitted on a slice without one. The outcomes that followed at the
+    logged bid are carried as ``actual_*`` for scoring.
+    """
+    grid = list(alphas or ALPHA_GRID)
+    df = outcome_rows(spark, data_dir)
+    train, test = ml.split_by_day(df, as_date(split_day))
+    # Six fits read the same training rows; keep them for the fits only.
+    train = train.persist()
+    fitted = {}
+    for h in HORIZONS:
+        rows = _bid_features(train.where(F.col(f"{h}_alpha") > 0), h, F.col(f"{h}_alpha"))
+        feats = WIN_FEATURES + [f"{h}_traffic", "la", "la_x_traffic", "la2"]
+        for o in OUTCOMES:
+            fitted[(h, o)] = (ml.fit_log_regression(rows.where(F.col(f"{h}_{o}").isNotNull()),
+                                                    feats, f"{h}_{o}"), feats)
+    train.unpersist()
+    cand = test.withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in grid])))
+    out = cand
+    for h in HORIZONS:
+        scored = _bid_features(out, h, F.col("alpha"))
+        for o in OUTCOMES:
+            model, _ = fitted[(h, o)]
+            scored = ml.predict_log_regression(model, scored, f"pred_{h}_{o}")
+        out = scored.drop("la", "la_x_traffic", "la2")
+    return out.select(*KEY, "alpha", F.col("next_alpha").alias("logged_next_alpha"),
+                      *[f"pred_{h}_{o}" for h in HORIZONS for o in OUTCOMES],
+                      *[F.col(f"{h}_{o}").alias(f"actual_{h}_{o}") for h in HORIZONS for o in OUTCOMES])
