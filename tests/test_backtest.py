@@ -15,6 +15,8 @@ from slicecast.plans.sql import load
     ("backtest_by_day", ("pt_d",)),
     ("remaining_forecast_observed", ("task_id", "pt_d", "time_slice")),
     ("slice_baseline", ("task_id", "pt_d", "time_slice")),
+    ("dense_slice_grid", ("task_id", "pt_d", "time_slice")),
+    ("remaining_forecast_dense", ("task_id", "pt_d", "time_slice")),
 ])
 def test_matches_reference_sql(spark, sf001, name, key):
     df = getattr(backtest, name)(spark, sf001)
