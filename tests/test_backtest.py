@@ -17,6 +17,7 @@ from slicecast.plans.sql import load
     ("slice_baseline", ("task_id", "pt_d", "time_slice")),
     ("dense_slice_grid", ("task_id", "pt_d", "time_slice")),
     ("remaining_forecast_dense", ("task_id", "pt_d", "time_slice")),
+    ("backtest_report_dense", ()),
 ])
 def test_matches_reference_sql(spark, sf001, name, key):
     df = getattr(backtest, name)(spark, sf001)
