@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
+from conftest import assert_matches_sql
 from slicecast.plans import bidlog, planning
+from slicecast.plans.sql import load
 from slicecast.sources.tables import BID_LOG, TASKS
 
 
@@ -96,3 +98,11 @@ def test_sample_weights(spark, log_dir):
     assert by[("t2", 11)].budget_spent_share == 0.0
     for r in rows:
         assert r.weight == pytest.approx(r.importance * r.proximity * r.urgency)
+
+
+@pytest.mark.parametrize("name,key", [("pacing_flags_by_task_day", ("task_id", "pt_d")),
+                                      ("pacing_audit", ("pt_d",))])
+def test_pacing_reports_match_reference_sql(spark, sf001, name, key):
+    df = getattr(bidlog, name)(spark, sf001)
+    assert df.count() > 0
+    assert_matches_sql(df, load(name), sf001, key)
