@@ -101,8 +101,9 @@ def test_sample_weights(spark, log_dir):
 
 
 @pytest.mark.parametrize("name,key", [("pacing_flags_by_task_day", ("task_id", "pt_d")),
-                                      ("pacing_audit", ("pt_d",))])
-def test_pacing_reports_match_reference_sql(spark, sf001, name, key):
+                                      ("pacing_audit", ("pt_d",)),
+                                      ("traffic_funnel", ("task_id", "pt_d"))])
+def test_log_reports_match_reference_sql(spark, sf001, name, key):
     df = getattr(bidlog, name)(spark, sf001)
     assert df.count() > 0
     assert_matches_sql(df, load(name), sf001, key)

@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
+from conftest import assert_matches_sql
 from slicecast.plans import ingest
+from slicecast.plans.sql import load
 from slicecast.plans.ingest import SliceTotalStore
 from slicecast.sources.tables import TRAFFIC
 
@@ -69,3 +71,9 @@ def test_current_forecast_does_not_depend_on_batching(spark, sf001, tmp_path):
     assert sorted(map(tuple, one)) == sorted(map(tuple, three))
     keys = [(r.task_id, r.pt_d) for r in one]
     assert len(keys) == len(set(keys))
+
+
+def test_revision_report_matches_reference_sql(spark, sf001):
+    df = ingest.forecast_revision_report(spark, sf001)
+    assert df.count() > 0
+    assert_matches_sql(df, load("forecast_revision_report"), sf001, ("task_id", "pt_d"))
