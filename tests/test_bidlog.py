@@ -102,7 +102,11 @@ def test_sample_weights(spark, log_dir):
 
 @pytest.mark.parametrize("name,key", [("pacing_flags_by_task_day", ("task_id", "pt_d")),
                                       ("pacing_audit", ("pt_d",)),
-                                      ("traffic_funnel", ("task_id", "pt_d"))])
+                                      ("traffic_funnel", ("task_id", "pt_d")),
+                                      ("remaining_labels", ("task_id", "pt_d", "time_slice")),
+                                      ("next_slice_labels", ("task_id", "pt_d", "time_slice")),
+                                      ("shifted_targets", ("task_id", "pt_d", "time_slice")),
+                                      ("per_opportunity_rates", ("task_id", "pt_d", "time_slice"))])
 def test_log_reports_match_reference_sql(spark, sf001, name, key):
     df = getattr(bidlog, name)(spark, sf001)
     assert df.count() > 0
