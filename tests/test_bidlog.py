@@ -106,7 +106,9 @@ def test_sample_weights(spark, log_dir):
                                       ("remaining_labels", ("task_id", "pt_d", "time_slice")),
                                       ("next_slice_labels", ("task_id", "pt_d", "time_slice")),
                                       ("shifted_targets", ("task_id", "pt_d", "time_slice")),
-                                      ("per_opportunity_rates", ("task_id", "pt_d", "time_slice"))])
+                                      ("per_opportunity_rates", ("task_id", "pt_d", "time_slice")),
+                                      ("bid_trajectory", ("task_id", "pt_d", "run_no")),
+                                      ("calendar_features", ("task_id", "pt_d", "time_slice"))])
 def test_log_reports_match_reference_sql(spark, sf001, name, key):
     df = getattr(bidlog, name)(spark, sf001)
     assert df.count() > 0
