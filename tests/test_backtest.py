@@ -36,3 +36,8 @@ def test_normality_report_matches_reference_sql(spark, sf001):
     assert df.count() > 0
     assert_matches_sql(df, load("normality_report"), sf001,
                        ("metric_name", "segment_type", "segment_value"), rel=1e-7)
+
+
+def test_point_metrics_match_reference_sql(spark, sf001):
+    from slicecast.plans.forecast import point_metrics
+    assert_matches_sql(point_metrics(spark, sf001), load("point_metrics"), sf001, ("predictor",))
