@@ -19,6 +19,7 @@ from slicecast.plans.sql import load
     ("remaining_forecast_dense", ("task_id", "pt_d", "time_slice")),
     ("backtest_report_dense", ()),
     ("history_coverage_report", ("task_id", "pt_d")),
+    ("remaining_wape_by_slot", ("time_slice",)),
 ])
 def test_matches_reference_sql(spark, sf001, name, key):
     df = getattr(backtest, name)(spark, sf001)
