@@ -20,12 +20,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slicecast.llm.tables import read, written
-from slicecast.llm.tokens import WordCache, special_splitter, tokenizer_file
+from slicecast.llm.tokens import special_splitter, tokenizer_file
+from slicecast.llm.word_bpe import byte_letters
 
 CAPACITY = 2048
 SEPARATOR = 0
@@ -34,44 +34,33 @@ GROUPS = 128
 RANKED_ROWS = 1_000_000
 
 # The pre-tokenizer's split pattern.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class ByteEncoder:
-    """Ids of whole texts as little-endian unsigned 32-bit integers, looked up word by word.
+    """Ids of whole texts, as little-endian unsigned 32-bit integers, by the vocabulary of a byte-level BPE file.
 
-    A single space always begins a new piece, so texts without double spaces
-    are cut there and whole words are remembered; others are split by pattern.
+    The file's ids are in order of its merges, so tiktoken can use them as ranks.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        from tiktoken import Encoding
         with open(path, encoding="utf-8") as f:
-            self.specials = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+            spec = json.load(f)
+        byte = {letter: b for b, letter in enumerate(byte_letters())}
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in spec["model"]["vocab"].items()}
+        self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut = special_splitter(self.specials)
-        self.pieces = WordCache(lambda p: np.array(tokenizer.encode(p, add_special_tokens=False).ids, dtype="<u4").tobytes())
-        self.words = WordCache(lambda w: self._split(" " + w))
-
-    def _split(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
-
-    def _ordinary(self, text: str) -> bytes:
-        if "  " in text:
-            return self._split(text)
-        first, *rest = text.split(" ")
-        return self._split(first) + b"".join(map(self.words.__getitem__, rest))
+        self.ids = Encoding("byte_bpe", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.specials):
-            return b"".join(self._ordinary(part) if i is None else np.uint32(i).tobytes() for part, i in self.cut(text))
-        return self._ordinary(text)
+        parts = self.cut(text) if any(s in text for s in self.specials) else [(text, None)]
+        return b"".join(np.array(self.ids(part) if i is None else [i], dtype="<u4").tobytes() for part, i in parts)
 
 
 @lru_cache
 def _encoder(path: str) -> ByteEncoder:
-    """One encoder a worker, so that its caches outlive a task."""
+    """One encoder a worker, so that its tables are loaded once."""
     return ByteEncoder(path)
 
 
