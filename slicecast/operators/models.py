@@ -85,7 +85,7 @@ def fit_ratio_regression(train: DataFrame, features: Sequence[str], label: str,
     The last ``holdout_days`` training days are held back: the model is fitted
     on the earlier days, and the shrinkage factor that gives the lowest WAPE of
     ``label`` on the held-back days is kept. All factors are scored in one
-    aggregation pass.
+    aggregation pass. The model returned is then fitted on all training days.
     """
     lr = LinearRegression(featuresCol="features", labelCol="_y", predictionCol="_log_ratio",
                           regParam=reg, elasticNetParam=0.0, solver="normal")
@@ -105,6 +105,7 @@ def fit_ratio_regression(train: DataFrame, features: Sequence[str], label: str,
                                   for i, lam in enumerate(SHRINK_GRID)]).first()
     errors = [scored[f"e{i}"] if scored[f"e{i}"] is not None else 0.0 for i in range(len(SHRINK_GRID))]
     model.lam = SHRINK_GRID[min(range(len(SHRINK_GRID)), key=lambda i: (errors[i], i))]
+    model.model = Pipeline(stages=[_assembler(features), lr]).fit(data)
     data.unpersist()
     return model
 

@@ -16,7 +16,7 @@ from slicecast.operators.forecast import dense_forecasts, observed_forecasts, sc
 from slicecast.operators.grid import dense_grid
 from slicecast.functions import corrected_forecast
 from slicecast.operators.scoring import backtest_summary
-from slicecast.sources.traffic import read_slice_totals
+from slicecast.sources.traffic import newest_day, read_slice_totals
 
 
 def _params(eval_start, eval_end, **kw) -> ForecastParams:
@@ -85,9 +85,9 @@ def backtest_by_task(spark: SparkSession, data_dir: str, eval_start="2026-06-06"
 
 
 def backtest_by_day(spark: SparkSession, data_dir: str, eval_start="2026-05-11",
-                    eval_end="2026-06-14") -> DataFrame:
-    """The backtest per evaluation day, each day with its own look-back."""
-    p = _params(eval_start, eval_end)
+                    eval_end=None) -> DataFrame:
+    """The backtest per evaluation day up to the newest one, each day with its own look-back."""
+    p = _params(eval_start, eval_end or newest_day(spark, data_dir))
     df = observed_forecast_rows(spark, data_dir, p)
     return backtest_summary(df.where(scorable(df)), p.windows, by=["pt_d"], with_sums=False)
 
@@ -168,8 +168,8 @@ def backtest_report_dense(spark: SparkSession, data_dir: str, eval_start="2026-0
 
 
 def remaining_wape_by_slot(spark: SparkSession, data_dir: str, eval_start="2026-05-11",
-                           eval_end="2026-06-14") -> DataFrame:
-    """Remaining-traffic WAPE by origin slice on the dense grid."""
-    p = _params(eval_start, eval_end)
+                           eval_end=None) -> DataFrame:
+    """Remaining-traffic WAPE by origin slice on the dense grid, up to the newest day by default."""
+    p = _params(eval_start, eval_end or newest_day(spark, data_dir))
     df = dense_forecast_rows(spark, data_dir, p)
     return backtest_summary(df.where(scorable(df)), p.windows, by=["time_slice"], with_sums=False)

@@ -14,7 +14,7 @@ from slicecast.operators.forecast import scorable
 from slicecast.operators.scoring import long_predictions, point_metric_aggs
 from slicecast.plans.backtest import dense_forecast_rows
 from slicecast.sources.reference import current_issues, industry_cohort, read_issues, read_tasks
-from slicecast.sources.traffic import read_slice_totals
+from slicecast.sources.traffic import newest_day, read_slice_totals
 
 KEY = ["task_id", "pt_d", "time_slice"]
 FULL_SPAN = ("2026-05-11", "2026-06-14")
@@ -236,9 +236,9 @@ def log_errors(df: DataFrame) -> DataFrame:
 
 
 def log_error_quantiles(spark: SparkSession, data_dir: str, eval_start=FULL_SPAN[0],
-                        eval_end=FULL_SPAN[1]) -> DataFrame:
+                        eval_end=None) -> DataFrame:
     """Per origin slice, the sample count and seven quantiles of the log error."""
-    df = log_errors(_dense(spark, data_dir, eval_start, eval_end))
+    df = log_errors(_dense(spark, data_dir, eval_start, eval_end or newest_day(spark, data_dir)))
     q = F.percentile_approx("log_err", list(QUANTILES), 10000)
     out = df.groupBy("time_slice").agg(F.count(F.lit(1)).alias("sample_cnt"), q.alias("_q"))
     return out.select("time_slice", "sample_cnt",
@@ -284,16 +284,16 @@ def interval_rows(spark: SparkSession, data_dir: str, eval_start, eval_end,
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str, eval_start="2026-05-18",
-                       eval_end="2026-06-14", min_resid: int = 20) -> DataFrame:
+                       eval_end=None, min_resid: int = 20) -> DataFrame:
     """Band around each origin's corrected forecast from earlier days' log errors."""
-    return interval_rows(spark, data_dir, eval_start, eval_end, min_resid).drop("actual_remain")
+    return interval_rows(spark, data_dir, eval_start, eval_end or newest_day(spark, data_dir), min_resid).drop("actual_remain")
 
 
 def interval_coverage(spark: SparkSession, data_dir: str, eval_start="2026-05-18",
-                      eval_end="2026-06-14") -> DataFrame:
+                      eval_end=None) -> DataFrame:
     """Share of actual remainders inside the band, per origin slice and overall
     (the row with ``time_slice`` NULL), with the mean band width."""
-    df = interval_rows(spark, data_dir, eval_start, eval_end).where(
+    df = interval_rows(spark, data_dir, eval_start, eval_end or newest_day(spark, data_dir)).where(
         F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("actual_remain") > 0))
     inside = F.when((F.col("lo") <= F.col("actual_remain")) & (F.col("actual_remain") <= F.col("hi")),
                     1.0).otherwise(0.0)

@@ -206,29 +206,32 @@ def forecast_issue_current(spark: SparkSession, data_dir: str, n_batches: int =
     """Current full-day forecast per task-day, kept by upserting issue batches.
 
     Issues are replayed in batches cut by issue time, in reverse order, to show
-    that a later issue replaces an earlier one and never the reverse; each batch
-    is merged into the stored distinct issues, written to a new folder named in
-    a manifest, and the current rows are derived from them.
+    that a later issue replaces an earlier one and never the reverse. Each batch
+    is added to the stored issues, and the current-forecast table gets its
+    touched days anew from them, copies of an issue counting once. Both tables
+    lie in ``store_dir``; a later call continues from what they hold, and
+    repeating a stopped batch changes nothing.
     """
     raw = read_table(spark, data_dir, "daily_forecasts")
     issues = raw.where(~is_shadow(F.col("model_version")))
     root = store_dir or new_work_dir(spark, "forecast_issue_current")
     cuts = ingest_cuts(issues.select(F.col("issued_at").alias("ingest_ts")), n_batches)
     bounds = [None, *cuts, None]
-    stored = None
-    for i in reversed(range(len(bounds) - 1)):
-        lo, hi = bounds[i], bounds[i + 1]
+    columns = ["task_id", "pt_d", "forecast_req", "model_version", "issued_at", "issue_cnt"]
+    for lo, hi in reversed(list(zip(bounds[:-1], bounds[1:], strict=True))):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col("issued_at") > F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("issued_at") <= F.lit(hi))
-        merged = merge_issues(stored, issues.where(cond))
-        path = f"{root}/issues-{i:05d}"
-        merged.write.mode("overwrite").partitionBy("pt_d").parquet(path)
-        stored = spark.read.parquet(path)
-    return current_issues(stored).select("task_id", "pt_d", "forecast_req", "model_version",
-                                         "issued_at", "issue_cnt")
+        batch = issues.where(cond)
+        batch.write.mode("append").partitionBy("pt_d").parquet(f"{root}/issues")
+        stored = merge_issues(None, spark.read.schema(issues.schema).parquet(f"{root}/issues"))
+        touched = stored.join(F.broadcast(batch.select("pt_d").distinct()), "pt_d", "left_semi")
+        current = current_issues(touched).select(columns)
+        (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("pt_d").parquet(f"{root}/current"))
+    return spark.read.schema(current.schema).parquet(f"{root}/current").select(columns)
 
 
 def daily_forecast_accuracy(spark: SparkSession, data_dir: str, start="2026-05-04",

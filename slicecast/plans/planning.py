@@ -17,14 +17,16 @@ from slicecast.plans.backtest import dense_forecast_rows
 from slicecast.plans.forecast import band_table, log_errors
 from slicecast.plans.models import SPAN, origin_features
 from slicecast.plans.response import chosen_alpha, pacing_inputs
+from slicecast.functions.exprs import corrected_forecast
 from slicecast.sources.bid_log import read_bid_log
 from slicecast.sources.reference import read_tasks
+from slicecast.sources.traffic import newest_day
 
 KEY = ["task_id", "pt_d", "time_slice"]
 
 
-def origin_feature_table(spark: SparkSession, data_dir: str, start=SPAN[0], end=SPAN[1]) -> DataFrame:
-    """One row per task, day and origin slice of the dense grid.
+def origin_feature_table(spark: SparkSession, data_dir: str, start=SPAN[0], end=None) -> DataFrame:
+    """One row per task, day and origin slice of the dense grid, up to the newest day by default.
 
     Traffic features come from the dense forecast rows (calendar, slot, the
     seven-day history shape and the day so far); the bid and pacing state comes
@@ -33,13 +35,13 @@ def origin_feature_table(spark: SparkSession, data_dir: str, start=SPAN[0], end=
     ``(task_id, pt_d)``, so the key join does not reshuffle either of them more
     than once.
     """
-    s, e = as_date(start), as_date(end)
+    s, e = as_date(start), as_date(end or newest_day(spark, data_dir, start))
     traffic = origin_features(spark, data_dir, s, e)
+    tasks = read_tasks(spark, data_dir).select("task_id", "budget", "target_cpa")
     state = bidgrid.pacing_state(bidgrid.bid_grid(read_bid_log(spark, data_dir, s, e)),
-                                 read_tasks(spark, data_dir).select("task_id", "budget", "target_cpa"))
-    state = state.select(*KEY, "alpha", "alpha_mean12", "win_cum", "cost_cum", "value_cum", "cost_last12",
-                         "target_cpa")
-    df = traffic.join(state, KEY, "left").fillna(0.0, ["cost_cum", "value_cum", "cost_last12"])
+                                 tasks)
+    state = state.select(*KEY, "alpha", "alpha_mean12", "win_cum", "cost_cum", "value_cum", "cost_last12")
+    df = traffic.join(state, KEY, "left").join(tasks.select("task_id", "target_cpa"), "task_id", "left").fillna(0.0, ["cost_cum", "value_cum", "cost_last12"])
     df = df.fillna(0, ["win_cum"])
     remaining = F.col("budget") - F.col("cost_cum")
     return df.select(
@@ -149,7 +151,8 @@ def forecast_bundle(spark: SparkSession, data_dir: str, eval_start="2026-06-06",
       fewer than ``min_resid`` residuals), and the cost it implies;
     * ``within_budget``: whether the projected cost fits the budget left.
 
-    Curves come from the seven days before each day. The candidate grid is a
+    Curves come from the seven days before each day; a task-day without enough
+    bid history has no curves and keeps its rows with the bid's outcomes NULL. The candidate grid is a
     fixed list, so each origin becomes ``len(alphas)`` rows; the band table is
     one row per day and slice.
     """
@@ -162,8 +165,7 @@ def forecast_bundle(spark: SparkSession, data_dir: str, eval_start="2026-06-06",
     origins = (dense.where((F.col("time_slice") <= 46) & (F.col("pt_d") >= F.lit(start)))
                .withColumn("_base_next", F.lead("base_req_cnt", 1).over(day))
                .select(*KEY, F.col("pred_win48").alias("natural_remain"),
-                       (F.col("_base_next") * (F.col("obs_win12") + 1.0) / (F.col("base_win12") + 1.0))
-                       .alias("next_req")))
+                       corrected_forecast("_base_next", "obs_win12", "base_win12").alias("next_req")))
     log = read_bid_log(spark, data_dir, start - dt.timedelta(days=hist_days), end)
     curves = resp.fit_response_curves(log.where(F.col("pt_d") < F.lit(end)), start, end,
                                       hist_days, kinds=("win", "cost", "value"))
@@ -174,7 +176,7 @@ def forecast_bundle(spark: SparkSession, data_dir: str, eval_start="2026-06-06",
     n = F.coalesce(F.col("n_resid"), F.lit(0).cast("bigint"))
     ok = n >= min_resid
     p1 = F.col("natural_remain") + 1.0
-    df = (origins.join(curves, ["task_id", "pt_d"], "inner")
+    df = (origins.join(curves, ["task_id", "pt_d"], "left")
           .join(bands, ["pt_d", "time_slice"], "left")
           .join(spent, KEY, "left").join(tasks, "task_id", "left")
           .fillna(0.0, ["cost_cum"])

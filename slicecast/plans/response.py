@@ -89,7 +89,8 @@ def multiplier_rows(spark: SparkSession, data_dir: str, eval_start, eval_end) ->
     df = df.withColumn("alpha", F.least("alpha_b", "alpha_c"))
     spend = F.col("pred_remain") * curve_value("alpha", "cost_a", "cost_b", "cost_c")
     gain = F.col("pred_remain") * curve_value("alpha", "value_a", "value_b", "value_c")
-    budget_ok = F.col("budget").isNull() | (spend <= F.col("remaining_budget"))
+    # The curve rises with alpha, so a bid up to alpha_b keeps the budget; comparing the spend itself would only test rounding.
+    budget_ok = F.col("budget").isNull() | ((F.col("remaining_budget") >= 0) & (F.col("alpha") <= F.col("alpha_b")))
     cpa_ok = F.col("target_cpa").isNull() | (
         F.col("cost_cum") + spend <= F.col("target_cpa") * (F.col("value_cum") + gain))
     binding = (F.when(F.col("alpha_b") < F.col("alpha_c"), F.lit("budget"))

@@ -161,13 +161,14 @@ def replan_refresher(data_dir: str, out: str, hist_days: int = 7):
         lo, hi = bounds[0] + dt.timedelta(days=hist_days), bounds[1] + dt.timedelta(days=1)
         curves = resp.fit_response_curves(log, lo, hi, hist_days).join(touched, ["task_id", "pt_d"],
                                                                          "left_semi")
-        df = (fc.select(*KEY, "pred_remain").join(state, KEY).join(curves, ["task_id", "pt_d"])
+        df = (fc.select(*KEY, "pred_remain").join(state, KEY).join(curves, ["task_id", "pt_d"], "left")
               .join(tasks, "task_id", "left"))
         traffic = F.col("pred_remain")
         ab = resp.budget_alpha(F.col("remaining_budget"), F.col("budget").isNotNull(), traffic,
                                F.col("cost_a"), F.col("cost_b"), F.col("cost_c"), ALPHA_MAX)
         ac = resp.cpa_alpha(F.col("cost_cum"), F.col("value_cum"), F.col("target_cpa"), traffic)
-        rows = (df.withColumns({"alpha_b": ab, "alpha_c": ac})
+        fitted = F.col("cost_a").isNotNull()  # without bid history the forecast stands, but no bid is advised
+        rows = (df.withColumns({"alpha_b": F.when(fitted, ab), "alpha_c": F.when(fitted, ac)})
                 .withColumn("alpha", F.least("alpha_b", "alpha_c"))
                 .select(*[c.split()[0] for c in REPLAN_SCHEMA.split(", ")]))
         write_batch(rows, f"{out}/replans", batch_id)

@@ -91,6 +91,11 @@ def read_slice_totals(spark: SparkSession, data_dir: str, start=None, end=None)
     return slice_totals(read_traffic(spark, data_dir), start, end)
 
 
+def newest_day(spark: SparkSession, data_dir: str, otherwise=None):
+    """The last day with a valid traffic row, or ``otherwise`` if there is none."""
+    return valid_rows(read_traffic(spark, data_dir)).agg(F.max("day")).first()[0] or otherwise
+
+
 def load_slice_totals(raw: DataFrame, output_dir: str, quarantine_dir: str | None = None) -> None:
     """Write slice totals partitioned by day, and invalid rows with their reason.
 

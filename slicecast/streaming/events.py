@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,10 +98,16 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """A batch-keyed sink log, or an empty frame before the first batch."""
+    """A batch-keyed sink log, or an empty frame before the first batch.
+
+    Only a folder that is missing or without files counts as empty; any other
+    read error is raised, so a storage fault cannot pass for a fresh start.
+    """
     try:
         return spark.read.parquet(root)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
 
 
