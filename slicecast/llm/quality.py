@@ -121,7 +121,7 @@ def label_model(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]
 
 def train_scorer(features: np.ndarray, good: np.ndarray, rounds: int = 300) -> np.ndarray:
     """Weights of a logistic scorer, the last one its offset, with both classes weighing the same."""
-    x = np.c_[features, np.ones(len(features), dtype=np.float32)].astype(np.float64)
+    x = np.c_[features, np.ones(len(features), dtype=np.float32)]
     weight = good / max(good.sum(), 1e-9) + (1 - good) / max((1 - good).sum(), 1e-9)
     w, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
     for _ in range(rounds):
@@ -147,9 +147,16 @@ def score_quality(docs: DataFrame) -> DataFrame:
         return docs.withColumn("quality", F.lit(0.0)).withColumn("good", F.lit(False))
     posterior = label_model(patterns)
     chosen = votes.select("key", "votes").distinct().orderBy("key").limit(TRAINING_ROWS)
-    sample = texts.join(F.broadcast(chosen), "key").mapInArrow(_feature_rows, "votes string, features binary").orderBy("features").limit(2 * TRAINING_ROWS).collect()
-    features = np.array([np.frombuffer(r.features, dtype=np.float32) for r in sample])
-    weights = train_scorer(features, np.array([posterior[r.votes] for r in sample]))
+    sample = texts.join(F.broadcast(chosen), "key").dropDuplicates(["key"]).mapInArrow(_feature_rows, "votes string, features binary")
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((f, v) for b in batches for v, f in zip(b.column("votes").to_pylist(), b.column("features").to_pylist(), strict=True))
+        features = np.frombuffer(b"".join(f for f, _ in rows), dtype=np.float32).reshape(len(rows), FEATURES)
+        weights = train_scorer(features, np.array([posterior[v] for _, v in rows]))
+        yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary())], names=["weights"])
+
+    # The sample is bounded, so one task trains on it and the driver gets the weights alone.
+    weights = np.frombuffer(sample.repartition(1).mapInArrow(train, "weights binary").first().weights)
     names = docs.columns
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
