@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 def by_task(df: DataFrame) -> DataFrame:
     """Hash-partition slice-level rows by task.
 
-    Every later window (per task and slice, per task and day) and every join on
-    the slice key is satisfied by this one exchange.
+    Every later window (per task and slice, per task and day) is satisfied by
+    this one exchange. A join on the slice key is not, so call this behind it.
     """
     return df.repartition("task_id")
 

@@ -26,11 +26,10 @@ def bid_grid(log: DataFrame) -> DataFrame:
     ``is_present`` tells whether the slice had a log row; ``logged_alpha`` keeps
     the alpha as logged (NULL on missing slices).
     """
-    log = by_task(log)
     days = log.select("task_id", "pt_d").distinct()
     slots = days.select("task_id", "pt_d", F.explode(
         F.sequence(F.lit(0), F.lit(SLICES_PER_DAY - 1))).alias("time_slice"))
-    g = slots.join(log.withColumn("_present", F.lit(True)), KEY, "left")
+    g = by_task(slots.join(log.withColumn("_present", F.lit(True)), KEY, "left"))
     fill = {m: F.coalesce(F.col(m), F.lit(0).cast(log.schema[m].dataType)) for m in MEASURES}
     carried = F.last("alpha", ignorenulls=True).over(
         day_window().rowsBetween(Window.unboundedPreceding, 0))

@@ -48,7 +48,7 @@ def dense_forecasts(totals: DataFrame, p: ForecastParams) -> DataFrame:
 
     Nothing in row ``k`` but ``actual_remain`` depends on slices after ``k``.
     """
-    grid = dense_grid(by_task(totals), p.start, p.end, p.hist_days)
+    grid = dense_grid(totals, p.start, p.end, p.hist_days)
     base = dense_baseline(grid, p.hist_days)
     df = remaining_sums(cumulative_sums(trailing_sums(base, p.windows)))
     return with_predictions(df, p)

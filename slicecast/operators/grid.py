@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicecast.config import SLICES_PER_DAY
+from slicecast.operators.baseline import by_task
 
 KEY = ["task_id", "pt_d", "time_slice"]
 
@@ -45,7 +46,7 @@ def dense_grid(totals: DataFrame, start, end, hist_days: int = 7) -> DataFrame:
                         F.explode(F.sequence(F.lit(0), F.lit(SLICES_PER_DAY - 1))).alias("time_slice"),
                         F.lit(True).alias("in_grid"))
     obs = totals.select(*KEY, F.col("req_cnt").alias("obs_req"))
-    return (slots.join(obs, KEY, "full")
+    return (by_task(slots.join(obs, KEY, "full"))
             .select(*KEY,
                     F.coalesce("obs_req", F.lit(0).cast("bigint")).alias("req_cnt"),
                     F.col("obs_req").isNotNull().alias("is_present"),

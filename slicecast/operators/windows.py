@@ -42,13 +42,3 @@ def remaining_sums(df: DataFrame, obs: str = "req_cnt", base: str = "base_req_cn
         "actual_remain": F.coalesce(F.sum(obs).over(frame), F.lit(0).cast("bigint")),
         "base_remain": F.coalesce(F.sum(base).over(frame), F.lit(0.0)),
     })
-
-
-def remaining_of(df: DataFrame, cols: dict[str, str]) -> DataFrame:
-    """For each ``out: src``, the sum of ``src`` after the current row (0 on the last)."""
-    frame = day_window().rowsBetween(1, Window.unboundedFollowing)
-    out = {}
-    for name, src in cols.items():
-        zero = F.lit(0).cast(df.schema[src].dataType)
-        out[name] = F.coalesce(F.sum(src).over(frame), zero)
-    return df.withColumns(out)

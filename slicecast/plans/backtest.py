@@ -145,7 +145,7 @@ def dense_slice_grid(spark: SparkSession, data_dir: str, eval_start="2026-06-06"
                      eval_end=None) -> DataFrame:
     """All 48 slots per task and evaluation day, zero-filled, with presence flags."""
     p = _params(eval_start, eval_end)
-    grid = dense_grid(by_task(_totals(spark, data_dir, p)), p.start, p.end, p.hist_days)
+    grid = dense_grid(_totals(spark, data_dir, p), p.start, p.end, p.hist_days)
     return grid.where("in_grid").select("task_id", "pt_d", "time_slice", "req_cnt", "is_present")
 
 

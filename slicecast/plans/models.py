@@ -18,12 +18,6 @@ KEY = ["task_id", "pt_d", "time_slice"]
 SPAN = ("2026-05-11", "2026-06-14")
 SPLIT_DAY = "2026-06-01"
 
-# Inputs known at the end of slice k; no bid, win, cost or value inputs, since
-# requests are natural supply.
-TRAFFIC_FEATURES = ["slot_frac", "l_obs_cum", "l_base_cum", "l_base_remain", "l_pred48",
-                    "l_pred12", "l_obs12", "l_base12", "l_base_next", "l_req", "hist_task_days",
-                    "is_weekend", "is_holiday", "is_promotion", "l_budget"]
-
 # Inputs of the learned corrections of the baseline: where the day stands
 # against its baseline, how much is left, and the calendar.
 RATIO_FEATURES = ["slot_frac", "obs_ratio", "obs12_ratio", "l_base_remain",

@@ -16,11 +16,9 @@ from slicecast.sources.tables import read_table, table_path
 from slicecast.sources.traffic import read_slice_totals
 from slicecast.streaming import refresh
 from slicecast.streaming.events import (
-    counted_events,
     latest_per_key,
     read_log,
     run_event_stream,
-    slice_totals_of,
     stream_slices,
     utc_day,
     write_batch,
@@ -131,11 +129,6 @@ def stream_batch_reconciliation(spark: SparkSession, data_dir: str, lateness_min
                     F.coalesce("log_cost", zero_d).alias("log_cost"))
 
 
-def stream_event_counts(spark: SparkSession, data_dir: str, lateness_minutes: int = 120) -> DataFrame:
-    """Batch form of the slice stream over the whole event table, for checks."""
-    return slice_totals_of(counted_events(read_table(spark, data_dir, "bid_events"), lateness_minutes))
-
-
 REPLAN_SCHEMA = ("task_id string, pt_d date, time_slice int, pred_remain double, cost_cum double, "
                  "value_cum double, remaining_budget double, alpha_b double, alpha_c double, alpha double")
 
