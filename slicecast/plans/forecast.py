@@ -13,6 +13,7 @@ from slicecast.functions import corrected_forecast, volume_bucket
 from slicecast.operators.forecast import scorable
 from slicecast.operators.scoring import long_predictions, point_metric_aggs
 from slicecast.plans.backtest import dense_forecast_rows
+from slicecast.session import new_work_dir
 from slicecast.sources.reference import current_issues, industry_cohort, read_issues, read_tasks
 from slicecast.sources.traffic import newest_day, read_slice_totals
 
@@ -112,20 +113,16 @@ def intraday_forecast_at_origin(spark: SparkSession, data_dir: str, day="2026-06
                                 origin_slice: int = 23, output_dir: str | None = None) -> DataFrame:
     """Scheduled forecast at the close of slice ``origin_slice`` of ``day``.
 
-    With ``output_dir`` the rows are written under ``pt_d=<day>/origin_slice=<k>``,
-    replacing any earlier run for the same day and origin and no other.
+    The rows are written to ``pt_d=<day>/origin_slice=<k>`` of ``output_dir``, by
+    default a new work folder. They replace an earlier run for the same day and
+    origin, also if there is nothing to forecast any more, and no other run.
     """
     d = as_date(day)
     totals = read_slice_totals(spark, data_dir, d - dt.timedelta(days=7), d)
     df = intraday_forecast_for(totals, d, origin_slice)
-    if output_dir is None:
-        return df
-    (df.withColumns({"pt_d": F.lit(d), "origin_slice": F.lit(origin_slice)})
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pt_d", "origin_slice").parquet(output_dir))
-    return (spark.read.parquet(output_dir)
-            .where((F.col("pt_d") == F.lit(d)) & (F.col("origin_slice") == origin_slice))
-            .select(*df.columns))
+    part = f"{output_dir or new_work_dir(spark, 'intraday_forecast')}/pt_d={d}/origin_slice={origin_slice}"
+    df.write.mode("overwrite").parquet(part)
+    return spark.read.schema(df.schema).parquet(part)
 
 
 def _with_cohort(spark, data_dir, df: DataFrame) -> DataFrame:

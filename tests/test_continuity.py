@@ -5,7 +5,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from slicecast.plans import ingest, planning, response
+from slicecast.plans import forecast, ingest, planning, response
 from slicecast.streaming.events import SLICE_SCHEMA, read_log
 
 
@@ -42,3 +42,14 @@ def test_budget_bound_bids_are_feasible(spark, sf001):
     """A bid that spends exactly the budget left keeps it, whatever the last digit of the projection."""
     rows = response.multiplier_rows(spark, sf001, "2026-06-06", None).where("binding = 'budget' and remaining_budget > 0 and target_cpa is null").collect()
     assert rows and all(r.feasible for r in rows)
+
+
+def test_scheduled_forecast_replaces_its_own_run_only(spark, sf0001, tmp_path):
+    """A rerun without anything to forecast clears the earlier rows of its day and slice, and no others."""
+    out = str(tmp_path / "out")
+    first = forecast.intraday_forecast_at_origin(spark, sf0001, output_dir=out).count()
+    other = forecast.intraday_forecast_at_origin(spark, sf0001, origin_slice=30, output_dir=out).count()
+    assert first and other
+    spark.read.parquet(f"{sf0001}/traffic.parquet").limit(0).write.parquet(f"{tmp_path}/traffic.parquet")
+    assert forecast.intraday_forecast_at_origin(spark, str(tmp_path), output_dir=out).count() == 0
+    assert spark.read.parquet(out).where("origin_slice = 30").count() == spark.read.parquet(out).count() == other
