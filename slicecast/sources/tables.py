@@ -49,6 +49,18 @@ TASKS = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+BID_TRIALS = T.StructType([
+    T.StructField("trial_id", T.LongType()),
+    T.StructField("task_id", T.StringType()),
+    T.StructField("pt_d", T.DateType()),
+    T.StructField("time_slice", T.IntegerType()),
+    T.StructField("alpha", T.DoubleType()),
+    T.StructField("req_cnt", T.LongType()),
+    T.StructField("win_cnt", T.LongType()),
+    T.StructField("cost", T.DoubleType()),
+    T.StructField("value", T.DoubleType()),
+])
+
 DAILY_FORECASTS = T.StructType([
     T.StructField("task_id", T.StringType()),
     T.StructField("pt_d", T.DateType()),
@@ -68,6 +80,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "traffic": TRAFFIC,
     "bid_log": BID_LOG,
     "bid_events": BID_EVENTS,
+    "bid_trials": BID_TRIALS,
     "tasks": TASKS,
     "daily_forecasts": DAILY_FORECASTS,
     "day_calendar": DAY_CALENDAR,

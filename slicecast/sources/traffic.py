@@ -96,6 +96,11 @@ def newest_day(spark: SparkSession, data_dir: str, otherwise=None):
     return valid_rows(read_traffic(spark, data_dir)).agg(F.max("day")).first()[0] or otherwise
 
 
+def day_span(spark: SparkSession, data_dir: str):
+    """The first and the last day with a valid traffic row, each None if there is none."""
+    return tuple(valid_rows(read_traffic(spark, data_dir)).agg(F.min("day"), F.max("day")).first())
+
+
 def load_slice_totals(raw: DataFrame, output_dir: str, quarantine_dir: str | None = None) -> None:
     """Write slice totals partitioned by day, and invalid rows with their reason.
 
