@@ -3,15 +3,12 @@ forecasts."""
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicecast.session import new_work_dir
 from slicecast.sources.reference import current_issues, is_shadow, merge_issues, read_issues
-from slicecast.sources.tables import TRAFFIC, read_table
+from slicecast.sources.tables import TRAFFIC, read_stored, read_table
 from slicecast.sources.traffic import (
     load_slice_totals,
     read_slice_totals,
@@ -21,6 +18,7 @@ from slicecast.sources.traffic import (
 )
 
 TOTAL_COLUMNS = ["task_id", "pt_d", "time_slice", "req_cnt", "row_cnt", "last_ingest_ts"]
+TOTALS = "task_id string, time_slice int, req_cnt bigint, row_cnt bigint, last_ingest_ts timestamp, pt_d date"
 RAW_COLUMNS = [f.name for f in TRAFFIC.fields]
 
 
@@ -33,7 +31,7 @@ def traffic_slice_load(spark: SparkSession, data_dir: str, output_dir: str | Non
         work = new_work_dir(spark, "traffic_slice_load")
         output_dir, quarantine_dir = f"{work}/slice_totals", f"{work}/quarantine"
     load_slice_totals(read_table(spark, data_dir, "traffic"), output_dir, quarantine_dir)
-    return spark.read.parquet(output_dir).select(*TOTAL_COLUMNS)
+    return read_stored(spark, output_dir, TOTALS).select(*TOTAL_COLUMNS)
 
 
 def traffic_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,94 +65,51 @@ def traffic_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 class SliceTotalStore:
     """Slice totals kept current as traffic batches land.
 
-    The store holds the distinct valid raw rows merged so far, partitioned by
-    day, plus a ledger of merged batch ids. Merging a batch rewrites only the
-    days the batch touches: their stored rows and the batch's rows are unioned,
-    de-duplicated and written to a fresh folder, which each day's manifest then
-    names. A batch is recorded in the ledger only after all
-    its days are written, so a stop at any point is repaired by merging the same
-    batch again, and merging a recorded batch is a no-op. Totals are the roll-up
-    of the stored rows, so they always equal a full load of the same rows.
+    ``totals`` holds the slice totals, ``rows`` a digest of every merged row, so that a copy
+    landing later is known, and ``ledger`` which days each merged batch touched. A merge writes
+    the new totals of the touched days and no others; a day's totals are those of the last batch
+    that touched it. The ledger comes last, in one file: until it is written the batch has no
+    effect, so a stop at any point is repaired by merging the batch again, and merging a recorded
+    batch changes nothing. One writer at a time. Replaced totals stay on disk for running readers.
     """
 
+    LEDGER = "seq int, batch_id string, pt_d date"
+    ROWS = "row_id binary, batch_id string, pt_d date"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.rows_dir = f"{self.root}/rows"
-        self.ledger_dir = f"{self.root}/ledger"
-
-    def _jvm_fs(self, path: str):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
-
-    def _write_text(self, path: str, text: str) -> None:
-        fs, p = self._jvm_fs(path)
-        out = fs.create(p, True)
-        out.write(bytearray(text.encode()))
-        out.close()
-
-    def _read_text(self, path: str) -> str | None:
-        fs, p = self._jvm_fs(path)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)
-
-    def merged_batches(self) -> set[str]:
-        fs, p = self._jvm_fs(self.ledger_dir)
-        if not fs.exists(p):
-            return set()
-        return {s.getPath().getName() for s in fs.listStatus(p)}
-
-    def _manifest(self, day: str) -> str | None:
-        text = self._read_text(f"{self.root}/manifest/{day}")
-        return json.loads(text)["folder"] if text else None
 
-    def merge(self, batch_id: str, raw_batch: DataFrame) -> None:
-        """Merge one batch of raw traffic rows (any order, any cut).
+    def _stored(self, name: str, schema: str) -> DataFrame:
+        return read_stored(self.spark, f"{self.root}/{name}", schema)
 
-        One Spark job rewrites the touched days into a new generation folder;
-        the day manifests then switch to it. Days the batch does not touch keep
-        their files.
-        """
-        if batch_id in self.merged_batches():
+    def merge(self, batch_id: str, raw_batch: DataFrame) -> None:
+        """Merge one batch of raw traffic rows (any order, any cut)."""
+        ledger = self._stored("ledger", self.LEDGER)
+        if not ledger.where(F.col("batch_id") == batch_id).isEmpty():
             return
-        new = valid_rows(raw_batch).select(*RAW_COLUMNS, "day", "slot")
-        days = sorted(r[0].isoformat() for r in new.select("day").distinct().collect())
-        old_paths = [f"{self.rows_dir}/{f}" for f in map(self._manifest, days) if f]
-        merged = new
-        if old_paths:
-            merged = self.spark.read.parquet(*old_paths).select(*new.columns).unionByName(new)
-        gen = f"gen={uuid.uuid4().hex}"
-        (merged.dropDuplicates(RAW_COLUMNS).withColumn("part_day", F.col("day"))
-         .write.mode("overwrite").partitionBy("part_day").parquet(f"{self.rows_dir}/{gen}"))
-        for day in days:
-            self._write_text(f"{self.root}/manifest/{day}",
-                             json.dumps({"folder": f"{gen}/part_day={day}"}))
-        self._write_text(f"{self.ledger_dir}/{batch_id}", "merged")
+        days = [r.day for r in with_reason(raw_batch).where("reason is null").select("day").distinct().collect()]
+        earlier = F.col("pt_d").isin(days) & (F.col("batch_id") != batch_id)  # a stopped try of this batch is written anew
+        merged = F.broadcast(ledger.select("batch_id", "pt_d"))
+        known = self._stored("rows", self.ROWS).where(earlier).join(merged, ["batch_id", "pt_d"], "left_semi")
+
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256))
+        new = (valid_rows(raw_batch).withColumns({"row_id": digest, "pt_d": F.col("day")})
+               .join(known.select("pt_d", "row_id"), ["pt_d", "row_id"], "left_anti"))
+        old = self.totals().where(F.col("pt_d").isin(days))
+        totals = (old.unionByName(roll_up(new)).groupBy("task_id", "pt_d", "time_slice")
+                  .agg(F.sum("req_cnt").alias("req_cnt"), F.sum("row_cnt").alias("row_cnt"),
+                       F.max("last_ingest_ts").alias("last_ingest_ts")))
+        for name, table in (("totals", totals), ("rows", new.select("row_id", "pt_d"))):
+            table.write.mode("overwrite").partitionBy("pt_d").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+        seq = (ledger.agg(F.max("seq")).first()[0] or 0) + 1
+        entries = self.spark.createDataFrame([(seq, batch_id, day) for day in days or [None]], self.LEDGER)
+        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")
 
     def totals(self) -> DataFrame:
         """Current slice totals of everything merged."""
-        fs, p = self._jvm_fs(f"{self.root}/manifest")
-        paths = []
-        if fs.exists(p):
-            for st in fs.listStatus(p):
-                folder = self._manifest(st.getPath().getName())
-                if folder:
-                    paths.append(f"{self.rows_dir}/{folder}")
-        if not paths:
-            schema = ("task_id string, pt_d date, time_slice int, req_cnt bigint, row_cnt bigint, "
-                      "last_ingest_ts timestamp")
-            return self.spark.createDataFrame([], schema)
-        return roll_up(self.spark.read.parquet(*paths)).select(*TOTAL_COLUMNS)
+        last = self._stored("ledger", self.LEDGER).groupBy("pt_d").agg(F.max_by("batch_id", "seq").alias("batch_id"))
+        return self._stored("totals", f"{TOTALS}, batch_id string").join(F.broadcast(last), ["pt_d", "batch_id"], "left_semi").select(*TOTAL_COLUMNS)
 
 
 def ingest_cuts(raw: DataFrame, n_batches: int) -> list:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,6 +120,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
 
 
+def read_stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A table that a job keeps at ``path``; empty if nothing was written there yet.
+
+    Only a missing folder counts as empty. Any other read error is raised, so a storage fault
+    cannot pass for a fresh start.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def day_key_range(column: str, start, end):
     """Filter on a ``yyyyMMdd`` text partition column by literal text bounds.
 

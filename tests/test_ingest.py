@@ -77,3 +77,23 @@ def test_revision_report_matches_reference_sql(spark, sf001):
     df = ingest.forecast_revision_report(spark, sf001)
     assert df.count() > 0
     assert_matches_sql(df, load("forecast_revision_report"), sf001, ("task_id", "pt_d"))
+
+
+def test_a_stopped_merge_counts_once_when_repeated(spark, traffic_dir, tmp_path, monkeypatch):
+    """A stop before the ledger is written leaves the old totals; the repeated merge adds the rows once."""
+    raw = spark.read.parquet(f"{traffic_dir}/traffic.parquet")
+    store = SliceTotalStore(spark, str(tmp_path / "store"))
+    store.merge("first", raw.where("placement = 'p1' and time_slice != '8'"))
+    before = sorted(store.totals().collect())
+    with monkeypatch.context() as stopped:
+        stopped.setattr(type(spark), "createDataFrame", lambda *a, **k: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            store.merge("second", raw)
+    assert sorted(store.totals().collect()) == before
+    store.merge("second", raw)
+    assert sorted(store.totals().collect()) == sorted(ingest.traffic_slice_load(spark, traffic_dir).collect())
+
+
+def test_loads_of_empty_tables_are_empty(spark, tmp_path):
+    spark.createDataFrame([], TRAFFIC).write.parquet(f"{tmp_path}/traffic.parquet")
+    assert ingest.traffic_slice_load(spark, str(tmp_path)).count() == 0
