@@ -27,6 +27,7 @@ from slicecast.streaming.events import (
 KEY = ["task_id", "pt_d", "time_slice"]
 FORECAST_SCHEMA = ("task_id string, pt_d date, time_slice int, obs_cum bigint, base_cum double, "
                    "base_remain double, pred_remain double")
+BASELINE_SCHEMA = "task_id string, time_slice int, base_cum double, base_remain double, pt_d date"
 PACING_SCHEMA = ("task_id string, pt_d date, time_slice int, req_cum bigint, win_cum bigint, "
                  "cost_cum double, value_cum double, remaining_budget double, cpa_slack double")
 
@@ -45,21 +46,29 @@ def event_slice_stream(spark: SparkSession, data_dir: str, lateness_minutes: int
     return stream_slices(spark, out)
 
 
+def stored_baseline(data_dir: str, out: str, hist_days: int = 7) -> refresh.DayTable:
+    """The seven-day baseline of every task with traffic in the look-back, made once for each stream day."""
+
+    def make(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
+        totals = read_slice_totals(spark, data_dir, first - dt.timedelta(days=hist_days), last - dt.timedelta(days=1))
+        served = F.explode(F.sequence(F.lit(1), F.lit(hist_days))).alias("_lag")
+        task_days = (totals.select("task_id", "pt_d").distinct().select("task_id", "pt_d", served)
+                     .select("task_id", F.date_add("pt_d", F.col("_lag")).alias("pt_d")).distinct()
+                     .where(F.col("pt_d").between(F.lit(first), F.lit(last))))
+        return refresh.baseline_for(task_days, totals, hist_days)
+
+    return refresh.DayTable(f"{out}/baseline", BASELINE_SCHEMA, make)
+
+
 def forecast_refresher(data_dir: str, out: str, hist_days: int = 7):
     """``on_batch`` hook: re-forecast every stream slice of the touched task-days."""
+    baseline = stored_baseline(data_dir, out, hist_days)
 
     def on_batch(spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
-        touched = touched.cache()
-        bounds = refresh.history_bounds(touched, hist_days)
-        if bounds is None:
-            touched.unpersist()
-            return
-        totals = read_slice_totals(spark, data_dir, *bounds)
-        base = refresh.baseline_for(touched, totals, hist_days)
+        base = baseline.rows(spark, refresh.days_of(touched))
         rows = refresh.remaining_forecast(stream_slices(spark, out, touched), base)
         write_batch(rows.select(*[c.split()[0] for c in FORECAST_SCHEMA.split(", ")]),
                     f"{out}/forecasts", batch_id)
-        touched.unpersist()
 
     return on_batch
 
@@ -129,31 +138,35 @@ def stream_batch_reconciliation(spark: SparkSession, data_dir: str, lateness_min
                     F.coalesce("log_cost", zero_d).alias("log_cost"))
 
 
+CURVE_SCHEMA = ("task_id string, cost_a double, cost_b double, cost_c double, "
+                "value_a double, value_b double, value_c double, pt_d date")
 REPLAN_SCHEMA = ("task_id string, pt_d date, time_slice int, pred_remain double, cost_cum double, "
                  "value_cum double, remaining_budget double, alpha_b double, alpha_c double, alpha double")
 
 
+def stored_curves(data_dir: str, out: str, hist_days: int = 7) -> refresh.DayTable:
+    """The cost and value curves of every task with enough bid history, fitted once for each stream day."""
+
+    def make(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
+        log = read_bid_log(spark, data_dir, first - dt.timedelta(days=hist_days), last - dt.timedelta(days=1))
+        return resp.fit_response_curves(log, first, last, hist_days).select(*[c.split()[0] for c in CURVE_SCHEMA.split(", ")])
+
+    return refresh.DayTable(f"{out}/curves", CURVE_SCHEMA, make)
+
+
 def replan_refresher(data_dir: str, out: str, hist_days: int = 7):
     """``on_batch`` hook: for the touched task-days, refresh the remaining-traffic
-    forecast, refit the cost and value curves on the task's previous days of the
-    bid log, and solve for the multiplier that meets the budget and CPA limits
-    at every stream slice."""
+    forecast and solve the day's cost and value curves for the multiplier that
+    meets the budget and CPA limits at every stream slice."""
+    baseline, fitted_curves = stored_baseline(data_dir, out, hist_days), stored_curves(data_dir, out, hist_days)
+
     def on_batch(spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
-        touched = touched.cache()
-        bounds = refresh.history_bounds(touched, hist_days)
-        if bounds is None:
-            touched.unpersist()
-            return
+        days = refresh.days_of(touched)
         slices = stream_slices(spark, out, touched).cache()
-        totals = read_slice_totals(spark, data_dir, *bounds)
-        fc = refresh.remaining_forecast(slices, refresh.baseline_for(touched, totals, hist_days))
+        fc = refresh.remaining_forecast(slices, baseline.rows(spark, days))
         tasks = read_tasks(spark, data_dir).select("task_id", "budget", "target_cpa")
         state = refresh.pacing(slices, tasks).select(*KEY, "cost_cum", "value_cum", "remaining_budget")
-        log = read_bid_log(spark, data_dir, *bounds).join(touched.select("task_id").distinct(), "task_id",
-                                                          "left_semi")
-        lo, hi = bounds[0] + dt.timedelta(days=hist_days), bounds[1] + dt.timedelta(days=1)
-        curves = resp.fit_response_curves(log, lo, hi, hist_days).join(touched, ["task_id", "pt_d"],
-                                                                         "left_semi")
+        curves = fitted_curves.rows(spark, days)
         df = (fc.select(*KEY, "pred_remain").join(state, KEY).join(curves, ["task_id", "pt_d"], "left")
               .join(tasks, "task_id", "left"))
         traffic = F.col("pred_remain")
@@ -166,7 +179,6 @@ def replan_refresher(data_dir: str, out: str, hist_days: int = 7):
                 .select(*[c.split()[0] for c in REPLAN_SCHEMA.split(", ")]))
         write_batch(rows, f"{out}/replans", batch_id)
         slices.unpersist()
-        touched.unpersist()
 
     return on_batch
 

@@ -19,11 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slicecast.sources.tables import BID_EVENTS
+from slicecast.sources.tables import BID_EVENTS, read_stored
 
 KEY = ["task_id", "pt_d", "time_slice"]
 DAY_US = 86_400_000_000
@@ -98,17 +97,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """A batch-keyed sink log, or an empty frame before the first batch.
-
-    Only a folder that is missing or without files counts as empty; any other
-    read error is raised, so a storage fault cannot pass for a fresh start.
-    """
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException as e:
-        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    """A batch-keyed sink log, or an empty frame before the first batch."""
+    return read_stored(spark, root, f"{schema}, batch_id bigint")
 
 
 SLICE_SCHEMA = ("task_id string, pt_d date, time_slice int, req_cnt bigint, win_cnt bigint, "
@@ -141,8 +131,9 @@ def run_event_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, slices_root, batch_id)
-        if on_batch is not None:
-            on_batch(batch.sparkSession, batch.select("task_id", "pt_d").distinct(), batch_id)
+        if on_batch is not None:  # from the stored rows: using the batch again would run its state again
+            stored = batch.sparkSession.read.schema(SLICE_SCHEMA).parquet(f"{slices_root}/batch_id={batch_id}")
+            on_batch(batch.sparkSession, stored.select("task_id", "pt_d").distinct(), batch_id)
 
     writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(handle))

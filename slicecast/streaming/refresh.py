@@ -4,23 +4,42 @@ pacing state of the touched task-days."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slicecast.config import SLICES_PER_DAY
 from slicecast.functions import corrected_forecast
+from slicecast.sources.tables import read_stored
 from slicecast.streaming.events import stream_day_cumulative
 
 KEY = ["task_id", "pt_d", "time_slice"]
 
 
-def history_bounds(task_days: DataFrame, hist_days: int = 7) -> tuple[dt.date, dt.date] | None:
-    """First and last history day needed by a set of task-days (one small row)."""
-    r = task_days.agg(F.min("pt_d").alias("lo"), F.max("pt_d").alias("hi")).first()
-    if r is None or r["lo"] is None:
-        return None
-    return r["lo"] - dt.timedelta(days=hist_days), r["hi"] - dt.timedelta(days=1)
+class DayTable:
+    """Rows that depend only on the days before a stream day, made once a day and kept at ``root``.
+
+    ``make(spark, first_day, last_day)`` gives the rows of a range of days for all tasks. Every later
+    batch of the day reads what is stored; a restarted stream makes its first batch's days anew.
+    """
+
+    def __init__(self, root: str, schema: str, make: Callable[[SparkSession, dt.date, dt.date], DataFrame]):
+        self.root, self.schema, self.make = root, schema, make
+        self.made: set[dt.date] = set()
+
+    def rows(self, spark: SparkSession, days: Collection[dt.date]) -> DataFrame:
+        new = set(days) - self.made
+        if new:
+            rows = self.make(spark, min(new), max(new)).where(F.col("pt_d").isin(new))
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pt_d").parquet(self.root))
+            self.made |= new
+        return read_stored(spark, self.root, self.schema).where(F.col("pt_d").isin(set(days)))
+
+
+def days_of(task_days: DataFrame) -> list[dt.date]:
+    """The distinct days of a set of task-days, as many as the calendar has."""
+    return [r.pt_d for r in task_days.select("pt_d").distinct().collect()]
 
 
 def baseline_for(task_days: DataFrame, totals: DataFrame, hist_days: int = 7) -> DataFrame:

@@ -83,3 +83,19 @@ def test_replan_stream_plans_every_stream_slice(spark, sf001, tmp_path):
         assert r.cost_cum == pytest.approx(p.cost_cum)
         assert r.alpha == pytest.approx(min(r.alpha_b, r.alpha_c))
         assert 0.0 <= r.alpha <= 4.0
+
+
+def test_refreshed_tables_do_not_depend_on_batches(spark, sf0001, tmp_path):
+    """Events landing in two parts, with a restart between them, give the forecasts and plans of one run."""
+    events = spark.read.parquet(f"{sf0001}/bid_events.parquet").where("received_at < '2026-06-10'")
+    events.coalesce(1).write.parquet(f"{tmp_path}/whole")
+    for job in (streams.stream_remaining_forecast, streams.stream_pacing_state, streams.replan_stream):
+        name = job.__name__
+        once = job(spark, sf0001, out_dir=f"{tmp_path}/{name}/once", source=f"{tmp_path}/whole")
+        for part, rows in enumerate(("received_at < '2026-06-09 09:10'", "received_at >= '2026-06-09 09:10'")):
+            events.where(rows).coalesce(1).write.parquet(f"{tmp_path}/{name}/landing/{part}")
+            parts = job(spark, sf0001, out_dir=f"{tmp_path}/{name}/parts", source=f"{tmp_path}/{name}/landing/*")
+        once, parts = ({tuple(r[:3]): tuple(r[3:]) for r in df.collect()} for df in (once, parts))
+        assert once and set(once) == set(parts)
+        for key, row in once.items():
+            assert parts[key] == pytest.approx(row, nan_ok=True), (name, key)
