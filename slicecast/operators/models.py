@@ -24,28 +24,10 @@ def split_by_day(df: DataFrame, split_day) -> tuple[DataFrame, DataFrame]:
             df.where(F.col("pt_d") >= F.lit(split_day)))
 
 
-def _assembler(features: Sequence[str]) -> VectorAssembler:
+def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
 
-def fit_log_regression(train: DataFrame, features: Sequence[str], label: str,
-                       weight: str | None = None, reg: float = 1e-4) -> PipelineModel:
-    """Linear regression of ``ln(1 + label)`` on the features.
-
-    ``weight`` (a column known at the origin, such as the baseline's expected
-    volume) makes squared log errors of large tasks count more, which aligns the
-    fit with volume-weighted error measures such as WAPE. The normal-equation
-    solver needs one pass over the data.
-    """
-    lr = LinearRegression(featuresCol="features", labelCol="_y", predictionCol="_log_pred",
-                          regParam=reg, elasticNetParam=0.0, maxIter=100, solver="normal")
-    data = train.withColumn("_y", F.log1p(F.col(label).cast("double")))
-    if weight is not None:
-        lr.setWeightCol("_w")
-        data = data.withColumn("_w", F.col(weight).cast("double"))
-    return Pipeline(stages=[_assembler(features), lr]).fit(data)
-
-
 class RatioModel:
     """A learned log-ratio correction of a known forecast ``anchor``.
 
@@ -98,14 +80,14 @@ def fit_ratio_regression(train: DataFrame, features: Sequence[str], label: str,
     stats = data.agg(F.min("_y").alias("lo"), F.max("_y").alias("hi"), F.max("pt_d").alias("last")).first()
     cut = F.date_sub(F.lit(stats["last"]), holdout_days - 1)
     fit_part, held = data.where(F.col("pt_d") < cut), data.where(F.col("pt_d") >= cut)
-    model = RatioModel(Pipeline(stages=[_assembler(features), lr]).fit(fit_part), anchor,
+    model = RatioModel(Pipeline(stages=[assembler(features), lr]).fit(fit_part), anchor,
                        float(stats["lo"]), float(stats["hi"]))
     y = F.col(label).cast("double")
     scored = model.raw(held).agg(*[F.sum(F.abs(model._apply(lam) - y)).alias(f"e{i}")
                                   for i, lam in enumerate(SHRINK_GRID)]).first()
     errors = [scored[f"e{i}"] if scored[f"e{i}"] is not None else 0.0 for i in range(len(SHRINK_GRID))]
     model.lam = SHRINK_GRID[min(range(len(SHRINK_GRID)), key=lambda i: (errors[i], i))]
-    model.model = Pipeline(stages=[_assembler(features), lr]).fit(data)
+    model.model = Pipeline(stages=[assembler(features), lr]).fit(data)
     data.unpersist()
     return model
 
@@ -117,7 +99,7 @@ def fit_count_regression(train: DataFrame, features: Sequence[str], label: str,
     lr = LinearRegression(featuresCol="features", labelCol="_y", predictionCol="_pred",
                           regParam=reg, elasticNetParam=0.0, solver="normal")
     data = train.withColumn("_y", F.col(label).cast("double"))
-    return Pipeline(stages=[_assembler(features), lr]).fit(data)
+    return Pipeline(stages=[assembler(features), lr]).fit(data)
 
 
 def predict_count_regression(model: PipelineModel, df: DataFrame, out: str) -> DataFrame:
@@ -125,13 +107,6 @@ def predict_count_regression(model: PipelineModel, df: DataFrame, out: str) -> D
     return p.withColumn(out, F.greatest(F.lit(0.0), F.col("_pred"))).drop("features", "_pred")
 
 
-def predict_log_regression(model: PipelineModel, df: DataFrame, out: str) -> DataFrame:
-    """Back-transformed prediction ``exp(fitted) - 1``, at least 0."""
-    p = model.transform(df)
-    return p.withColumn(out, F.greatest(F.lit(0.0), F.expm1(F.col("_log_pred")))).drop(
-        "features", "_log_pred")
-
-
 class ZeroInflatedModel:
     """``P(y > 0)`` from a logistic regression times ``E[y | y > 0]`` from a
     linear regression fitted on the non-zero rows only."""
@@ -158,10 +133,46 @@ def fit_zero_inflated(train: DataFrame, features: Sequence[str], label: str,
     data = train.withColumn("_nz", (F.col(label) > 0).cast("double")).persist()
     clf = LogisticRegression(featuresCol="features", labelCol="_nz", probabilityCol="_prob",
                              rawPredictionCol="_raw", predictionCol="_cls", regParam=reg, maxIter=100)
-    classifier = Pipeline(stages=[_assembler(features), clf]).fit(data)
+    classifier = Pipeline(stages=[assembler(features), clf]).fit(data)
     nz = data.where(F.col("_nz") > 0).withColumn("_yv", F.col(label).cast("double"))
     reg_stage = LinearRegression(featuresCol="features", labelCol="_yv", predictionCol="_mag",
                                  regParam=reg, maxIter=100)
-    regressor = Pipeline(stages=[_assembler(magnitude_features or features), reg_stage]).fit(nz)
+    regressor = Pipeline(stages=[assembler(magnitude_features or features), reg_stage]).fit(nz)
     data.unpersist()
     return ZeroInflatedModel(classifier, regressor)
+
+
+class TwoPartModel:
+    """The chance that an outcome is above 0 times its size when it is, each linear in the features on its own scale.
+
+    The ``bid_features`` depend on the bid. ``parts`` gives the score of all others once a row,
+    and ``expected`` adds the bid's share, so candidate bids need no model run of their own.
+    """
+
+    def __init__(self, features: Sequence[str], bid_features: Sequence[str], chance, size, largest: float):
+        self.features, self.bid_features, self.models, self.largest = list(features), list(bid_features), (chance, size), largest
+
+    def parts(self) -> Column:
+        """The scores of chance and size without the bid, as an array."""
+        return F.array(*[sum((F.lit(float(w)) * F.col(f) for f, w in zip(self.features, m.coefficients)), F.lit(float(m.intercept)))
+                         for m in self.models])
+
+    def expected(self, parts: Column) -> Column:
+        """The expected outcome from ``parts`` and the columns of the bid features; no size exceeds the largest seen in training."""
+        n = len(self.features)
+        chance, size = (sum((F.lit(float(w)) * F.col(f) for f, w in zip(self.bid_features, m.coefficients[n:])), parts[i])
+                        for i, m in enumerate(self.models))
+        return F.exp(F.least(size, F.lit(self.largest))) / (1.0 + F.exp(-chance))
+
+
+def fit_two_part(train: DataFrame, features: Sequence[str], bid_features: Sequence[str], label: str, reg: float = 1e-4) -> TwoPartModel:
+    """Logistic regression of ``label > 0``; linear regression of ``ln(label)`` over the rows above 0.
+
+    ``train`` holds both groups of features as one vector, ``features``.
+    """
+    data = train.where(F.col(label).isNotNull()).select("features", F.col(label).cast("double").alias("_y"))
+    data = data.withColumn("_any", (F.col("_y") > 0).cast("double"))
+    chance = LogisticRegression(labelCol="_any", regParam=reg, maxIter=15, tol=1e-4).fit(data)
+    some = data.where("_y > 0").withColumn("_log", F.log("_y"))
+    size = LinearRegression(labelCol="_log", regParam=reg, solver="normal").fit(some)
+    return TwoPartModel(features, bid_features, chance, size, some.agg(F.max("_log")).first()[0])

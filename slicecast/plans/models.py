@@ -11,6 +11,7 @@ from slicecast.operators import models as ml
 from slicecast.operators.response import ALPHA_GRID
 from slicecast.operators.scoring import point_metric_aggs
 from slicecast.plans.backtest import dense_forecast_rows
+from slicecast.session import new_work_dir
 from slicecast.sources.bid_log import read_bid_log
 from slicecast.sources.reference import read_calendar, read_tasks
 
@@ -151,6 +152,15 @@ OUTCOMES = ("win", "cost", "value")
 HORIZONS = ("next", "remain")
 
 
+def with_rest_of_day_bid(grid: DataFrame) -> DataFrame:
+    """Add ``next_alpha``, the bid of the next slice, and ``remain_alpha``, the request-weighted mean bid of the rest of the day."""
+    day = Window.partitionBy("task_id", "pt_d").orderBy("time_slice")
+    rest = day.rowsBetween(1, Window.unboundedFollowing)
+    bids = F.sum(F.when(F.col("alpha").isNotNull(), F.col("req_cnt"))).over(rest)
+    return grid.withColumns({"next_alpha": F.lead("alpha", 1).over(day),
+                             "remain_alpha": F.try_divide(F.sum(F.col("alpha") * F.col("req_cnt")).over(rest), bids)})
+
+
 def outcome_rows(spark: SparkSession, data_dir: str, start=SPAN[0], end=SPAN[1]) -> DataFrame:
     """Bid-grid origins with the pacing state, the traffic forecasts, the bid in
     force after the origin and the outcomes that followed.
@@ -160,24 +170,18 @@ def outcome_rows(spark: SparkSession, data_dir: str, start=SPAN[0], end=SPAN[1])
     windows are bounded by the day's 48 slices.
     """
     s, e = as_date(start), as_date(end)
-    g = win_features(spark, data_dir, s, e)
-    g = bidgrid.remaining_labels(g)
-    day = Window.partitionBy("task_id", "pt_d").orderBy("time_slice")
-    rest = day.rowsBetween(1, Window.unboundedFollowing)
-    g = g.withColumns({
-        "next_alpha": F.lead("alpha", 1).over(day),
-        "remain_alpha": F.try_divide(F.sum(F.col("alpha") * F.col("req_cnt")).over(rest),
-                                     F.sum(F.when(F.col("alpha").isNotNull(), F.col("req_cnt"))).over(rest)),
-    })
+    g = with_rest_of_day_bid(bidgrid.remaining_labels(win_features(spark, data_dir, s, e)))
     traffic = origin_features(spark, data_dir, s, e).select(*KEY, "l_pred48", "l_base_next")
     return (g.join(traffic, KEY, "left").fillna(0.0, ["l_pred48", "l_base_next"])
             .withColumns({"next_traffic": F.col("l_base_next"), "remain_traffic": F.col("l_pred48")}))
 
 
+BID_FEATURES = ["la", "la_x_traffic", "la2"]
+
+
 def _bid_features(df: DataFrame, horizon: str, alpha) -> DataFrame:
     la = F.log(F.greatest(F.lit(1e-3), alpha))
-    return df.withColumns({"la": la, "la_x_traffic": la * F.col(f"{horizon}_traffic"),
-                           "la2": la * la})
+    return df.withColumns({"la": la, "la_x_traffic": la * F.col(f"{horizon}_traffic"), "la2": la * la})
 
 
 def outcome_response_model(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY,
@@ -185,33 +189,29 @@ def outcome_response_model(spark: SparkSession, data_dir: str, split_day=SPLIT_D
     """Stage V2: next-slice and remaining wins, cost and value under every
     candidate bid multiplier, from the pacing state at each held-out origin.
 
-    One log-linear MLlib regression per outcome and horizon is fitted on the
-    days before ``split_day`` with the logged bid; on held-out origins the
-    candidate bid replaces it. Only origins whose bid was logged train, so no
-    target is fitted on a slice without one. The outcomes that followed at the
-    logged bid are carried as ``actual_*`` for scoring.
+    Outcomes are often 0, so each has two fits on the days before ``split_day``:
+    the chance of any, and the size when there is some. They use the logged bid,
+    and only origins that have one. What does not depend on the bid is scored
+    once an origin; the candidates add their own terms. The outcomes that
+    followed at the logged bid are carried as ``actual_*`` for scoring.
     """
-    grid = list(alphas or ALPHA_GRID)
-    df = outcome_rows(spark, data_dir)
-    train, test = ml.split_by_day(df, as_date(split_day))
-    # Six fits read the same training rows; keep them for the fits only.
-    train = train.persist()
+    rows = outcome_rows(spark, data_dir).select(
+        *KEY, *WIN_FEATURES, *[f"{h}_{c}" for h in HORIZONS for c in ("alpha", "traffic", *OUTCOMES)])
+    path = new_work_dir(spark, "outcome_rows")
+    rows.write.parquet(path)  # read by every fit and by the forecast
+    train, test = ml.split_by_day(spark.read.schema(rows.schema).parquet(path), as_date(split_day))
     fitted = {}
     for h in HORIZONS:
+        features = [*WIN_FEATURES, f"{h}_traffic"]
         rows = _bid_features(train.where(F.col(f"{h}_alpha") > 0), h, F.col(f"{h}_alpha"))
-        feats = WIN_FEATURES + [f"{h}_traffic", "la", "la_x_traffic", "la2"]
+        rows = ml.assembler([*features, *BID_FEATURES]).transform(rows).select("features", *[f"{h}_{o}" for o in OUTCOMES])
         for o in OUTCOMES:
-            fitted[(h, o)] = (ml.fit_log_regression(rows.where(F.col(f"{h}_{o}").isNotNull()),
-                                                    feats, f"{h}_{o}"), feats)
-    train.unpersist()
-    cand = test.withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in grid])))
-    out = cand
+            fitted[f"{h}_{o}"] = ml.fit_two_part(rows, features, BID_FEATURES, f"{h}_{o}")
+    out = test.select(*KEY, F.col("next_alpha").alias("logged_next_alpha"), *[f"{h}_traffic" for h in HORIZONS],
+                      *[F.col(name).alias(f"actual_{name}") for name in fitted],
+                      *[model.parts().alias(f"_{name}") for name, model in fitted.items()])
+    out = out.withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in alphas or ALPHA_GRID])))
     for h in HORIZONS:
-        scored = _bid_features(out, h, F.col("alpha"))
-        for o in OUTCOMES:
-            model, _ = fitted[(h, o)]
-            scored = ml.predict_log_regression(model, scored, f"pred_{h}_{o}")
-        out = scored.drop("la", "la_x_traffic", "la2")
-    return out.select(*KEY, "alpha", F.col("next_alpha").alias("logged_next_alpha"),
-                      *[f"pred_{h}_{o}" for h in HORIZONS for o in OUTCOMES],
-                      *[F.col(f"{h}_{o}").alias(f"actual_{h}_{o}") for h in HORIZONS for o in OUTCOMES])
+        out = _bid_features(out, h, F.col("alpha")).withColumns(
+            {f"pred_{h}_{o}": fitted[f"{h}_{o}"].expected(F.col(f"_{h}_{o}")) for o in OUTCOMES})
+    return out.select(*KEY, "alpha", "logged_next_alpha", *[f"pred_{n}" for n in fitted], *[f"actual_{n}" for n in fitted])

@@ -10,13 +10,12 @@ on). Its score is a weighted sum of five terms:
   origin, requests so far plus the remaining forecast (the cumulative loss);
 * ``win_loss``: the zero-inflated next-slice win model's Brier score of "any
   win" plus the log-MSE of the expected wins;
-* ``curve_loss``: the response curves' weighted squared error per fitting row,
-  cost and value together.
+* ``curve_loss``: WAPE of the rest of the day's cost and of its value, averaged,
+  as projected from the remaining forecast by response curves of earlier days at
+  the bids then in force.
 
-The win model and the curves are shared by every candidate, so those two terms
-are the same for all of them; they keep the score comparable with a full
-planning stack. All terms are aggregates; the shared ones are one row and are
-fanned out to the candidates by a literal array, not by a join.
+The win model does not use the candidates, so its term is the same for all of
+them; it keeps the score comparable with a full planning stack.
 """
 
 from __future__ import annotations
@@ -25,8 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicecast.config import as_date
+from slicecast.functions import curve_value
+from slicecast.operators import bidgrid
 from slicecast.plans import models
 from slicecast.plans.response import fitted_curves
+from slicecast.sources.bid_log import read_bid_log
 
 KEY = ["task_id", "pt_d", "time_slice"]
 CANDIDATES = ("baseline", "v0_corrected", "v1_learned")
@@ -39,14 +41,25 @@ def _log_sq(pred, actual):
     return (F.log1p(F.greatest(F.lit(0.0), pred)) - F.log1p(actual.cast("double"))) ** 2
 
 
+def bid_outcomes(spark: SparkSession, data_dir: str, split_day) -> DataFrame:
+    """Per held-out origin: the bid, cost and value of the rest of the day, and cost and value per request by the curves of earlier days."""
+    first, last = as_date(split_day), as_date(models.SPAN[1])
+    grid = bidgrid.remaining_labels(bidgrid.bid_grid(read_bid_log(spark, data_dir, first, last)))
+    after = models.with_rest_of_day_bid(grid).select(*KEY, "remain_alpha", "remain_cost", "remain_value")
+    rates = [curve_value("remain_alpha", *[f"{k}_{c}" for c in "abc"]).alias(f"{k}_rate") for k in ("cost", "value")]
+    return (after.join(fitted_curves(spark, data_dir, first, last), ["task_id", "pt_d"]).where("remain_alpha is not null")
+            .select(*KEY, "remain_cost", "remain_value", *rates))
+
+
 def candidate_terms(spark: SparkSession, data_dir: str, split_day=models.SPLIT_DAY) -> DataFrame:
-    """Per candidate: the three traffic terms on the held-out origins."""
+    """Per candidate: the terms that depend on its traffic forecast, on the held-out origins."""
     rows = models.remaining_model_rows(spark, data_dir, split_day)
     nxt = models.next_slice_traffic_model(spark, data_dir, split_day).select(*KEY, "pred_next")
     df = rows.join(nxt, KEY, "left").where(F.col("actual_next").isNotNull())
+    df = df.join(bid_outcomes(spark, data_dir, split_day), KEY, "left")
     scale = F.exp(F.col("obs12_ratio"))
     long = df.select(
-        F.col("actual_remain"), F.col("actual_next"), F.col("obs_cum"),
+        "actual_remain", "actual_next", "obs_cum", "remain_cost", "remain_value", "cost_rate", "value_rate",
         F.inline(F.array(
             F.struct(F.lit("baseline").alias("model"), F.col("base_remain").alias("remain"),
                      F.col("base_next_f").alias("next")),
@@ -55,31 +68,25 @@ def candidate_terms(spark: SparkSession, data_dir: str, split_day=models.SPLIT_D
             F.struct(F.lit("v1_learned").alias("model"), F.col("pred_remain").alias("remain"),
                      F.col("pred_next").alias("next")))))
     total = F.col("obs_cum") + F.col("actual_remain")
+
+    def wape(pred, actual):
+        return F.try_divide(F.sum(F.abs(pred - F.col(actual))), F.sum(F.col(actual).cast("double")))
+
+    curves = [wape(F.col("remain") * F.col(f"{k}_rate"), f"remain_{k}") for k in ("cost", "value")]
     return (long.groupBy("model")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.avg(_log_sq(F.col("remain"), F.col("actual_remain"))).alias("remain_log_mse"),
-                 F.try_divide(F.sum(F.abs(F.col("next") - F.col("actual_next"))),
-                              F.sum(F.col("actual_next").cast("double"))).alias("next_wape"),
-                 F.avg(_log_sq(F.col("obs_cum") + F.col("remain"), total)).alias("day_total_log_mse")))
+                 wape(F.col("next"), "actual_next").alias("next_wape"),
+                 F.avg(_log_sq(F.col("obs_cum") + F.col("remain"), total)).alias("day_total_log_mse"),
+                 ((curves[0] + curves[1]) / 2).alias("curve_loss")))
 
 
-def shared_terms(spark: SparkSession, data_dir: str, split_day=models.SPLIT_DAY) -> DataFrame:
-    """One row: the win-model and response-curve terms on the held-out days."""
+def win_loss(spark: SparkSession, data_dir: str, split_day=models.SPLIT_DAY) -> DataFrame:
+    """One row: the win model's loss on the held-out days."""
     win = models.zero_inflated_win_model(spark, data_dir, split_day)
     any_win = (F.col("actual_next_win") > 0).cast("double")
-    w = win.agg((F.avg((F.col("p_nonzero") - any_win) ** 2)
-                 + F.avg(_log_sq(F.col("pred_win"), F.col("actual_next_win")))).alias("win_loss"))
-    curves = fitted_curves(spark, data_dir, as_date(split_day), as_date(models.SPAN[1]))
-    c = curves.agg(F.try_divide(F.sum(F.col("cost_wsse") + F.col("value_wsse")),
-                                F.sum("fit_rows").cast("double")).alias("curve_loss"))
-    return _one_row(w, c)
-
-
-def _one_row(win: DataFrame, curves: DataFrame) -> DataFrame:
-    """Put two one-row aggregates side by side without a join."""
-    a = win.select(F.col("win_loss"), F.lit(None).cast("double").alias("curve_loss"))
-    b = curves.select(F.lit(None).cast("double").alias("win_loss"), F.col("curve_loss"))
-    return a.unionByName(b).agg(F.max("win_loss").alias("win_loss"), F.max("curve_loss").alias("curve_loss"))
+    return win.agg((F.avg((F.col("p_nonzero") - any_win) ** 2)
+                    + F.avg(_log_sq(F.col("pred_win"), F.col("actual_next_win")))).alias("win_loss"))
 
 
 def loss_report(spark: SparkSession, data_dir: str, split_day=models.SPLIT_DAY,
@@ -87,18 +94,10 @@ def loss_report(spark: SparkSession, data_dir: str, split_day=models.SPLIT_DAY,
     """Per candidate model: each loss term, its weight and the weighted score,
     lowest score first."""
     wts = {**DEFAULT_WEIGHTS, **(weights or {})}
-    per = candidate_terms(spark, data_dir, split_day)
-    shared = shared_terms(spark, data_dir, split_day)
-    fanned = shared.select(F.explode(F.array(*[F.lit(m) for m in CANDIDATES])).alias("model"),
-                           "win_loss", "curve_loss")
-    long = (per.select("model", "n", "remain_log_mse", "next_wape", "day_total_log_mse",
-                       F.lit(None).cast("double").alias("win_loss"),
-                       F.lit(None).cast("double").alias("curve_loss"))
-            .unionByName(fanned.select("model", F.lit(None).cast("bigint").alias("n"),
-                                       *[F.lit(None).cast("double").alias(t) for t in TERMS[:3]],
-                                       "win_loss", "curve_loss")))
-    out = long.groupBy("model").agg(F.max("n").alias("n"), *[F.max(t).alias(t) for t in TERMS])
+    each = F.explode(F.array(*[F.lit(m) for m in CANDIDATES])).alias("model")
+    out = (win_loss(spark, data_dir, split_day).select("win_loss", each)
+           .join(candidate_terms(spark, data_dir, split_day), "model", "left"))
     score = sum(F.coalesce(F.col(t), F.lit(0.0)) * F.lit(wts[t]) for t in TERMS)
-    return (out.withColumn("score", score)
+    return (out.withColumn("score", score).withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
             .select("model", "n", *TERMS, "score")
             .orderBy("score"))

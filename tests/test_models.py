@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from slicecast.plans import models
 
 
-def test_outcome_model_beats_zero_on_held_out_days(spark, sf001):
-    df = models.outcome_response_model(spark, sf001, alphas=[0.5, 1.0, 2.0])
+def test_outcome_model_beats_the_mean_on_held_out_days(spark, sf001):
+    df = models.outcome_response_model(spark, sf001, alphas=[0.5, 1.0, 2.0]).cache()
     assert df.select("task_id", "pt_d", "time_slice").distinct().count() * 3 == df.count()
     # Score each held-out origin at the candidate nearest its logged next bid.
     near = (df.where(F.col("logged_next_alpha") > 0)
@@ -16,9 +17,18 @@ def test_outcome_model_beats_zero_on_held_out_days(spark, sf001):
     best = near.groupBy("task_id", "pt_d", "time_slice").agg(F.min("_d").alias("_d"))
     at_logged = near.join(best, ["task_id", "pt_d", "time_slice", "_d"])
     for h in ("next", "remain"):
-        for o in ("cost", "value"):
-            r = at_logged.agg((F.sum(F.abs(F.col(f"pred_{h}_{o}") - F.col(f"actual_{h}_{o}")))
-                               / F.sum(F.col(f"actual_{h}_{o}"))).alias("wape")).first()
-            assert r.wape < 1.0, (h, o, r.wape)
+        for o in ("win", "cost", "value"):
+            actual = F.col(f"actual_{h}_{o}")
+            mean = at_logged.agg(F.avg(actual)).first()[0]
+            r = at_logged.agg(F.sum(F.abs(F.col(f"pred_{h}_{o}") - actual)).alias("own"), F.sum(F.abs(mean - actual)).alias("mean")).first()
+            assert r.own < 0.9 * r["mean"], (h, o, r)
     assert df.where(F.least(*[F.col(f"pred_{h}_{o}") for h in ("next", "remain")
                               for o in ("win", "cost", "value")]) < 0).count() == 0
+
+
+def test_zero_inflated_parts_of_one_group(spark):
+    """Of targets that are 0 three times in four and else 8, the parts are 0.25 and 8, and the forecast is 2."""
+    from slicecast.operators.models import fit_zero_inflated
+    rows = spark.createDataFrame([(1.0, 8 if i % 4 == 0 else 0) for i in range(400)], "x double, y int")
+    r = fit_zero_inflated(rows, ["x"], "y").transform(rows.limit(1)).first()
+    assert (r.p_nonzero, r.magnitude, r.pred_win) == (pytest.approx(0.25, abs=1e-3), pytest.approx(8, abs=1e-3), pytest.approx(2, abs=1e-2))

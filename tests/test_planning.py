@@ -29,7 +29,8 @@ def test_loss_report_score_is_the_weighted_sum(spark, sf001):
     for r in rows:
         assert r.score == pytest.approx(sum(wts[t] * getattr(r, t) for t in selection.TERMS))
     assert [r.score for r in rows] == sorted(r.score for r in rows)
-    assert len({(r.win_loss, r.curve_loss) for r in rows}) == 1
+    assert len({r.win_loss for r in rows}) == 1
+    assert len({r.curve_loss for r in rows}) > 1  # each candidate's own traffic forecast is projected
 
 
 def test_origin_feature_table_has_one_row_per_origin(spark, sf001):
