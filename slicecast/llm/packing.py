@@ -4,8 +4,9 @@ The plan is made on counts of lengths only, so its size does not depend on the
 number of documents; Spark then deals the documents out to the planned places.
 
 1. Large lengths are rounded up within groups of about equal cardinality.
-2. Configurations of at most four group sizes fill sequences, each used as
-   often as the groups' counts allow, starting from the largest size left.
+2. Configurations of group sizes, each size as often as it fits, fill sequences
+   until no size left fits the room. Each configuration is used as often as the
+   groups' counts allow, starting from the largest size left.
 3. Actual documents take the places of the rounded ones.
 4. The small documents go by best fit, longest first, into the room that the
    actual lengths leave, and into new sequences after that.
@@ -105,11 +106,13 @@ def plan_large(counts: dict[int, int], capacity: int) -> tuple[dict[int, int], l
             left.append(0)
         group_of[length] = len(sizes) - 1
         left[-1] += counts[length]
-    size, left = np.array(sizes, dtype=np.int64), np.array(left, dtype=np.int64)
-    used, runs, sequence = np.zeros(len(size), dtype=np.int64), [], 0
+    left = np.array(left, dtype=np.int64)
+    used, runs, sequence = np.zeros(len(sizes), dtype=np.int64), [], 0
     while left.any():
         head = int(np.flatnonzero(left)[0])
-        config = [head, *_best_fill(size, left, head, capacity - int(size[head]))]
+        have = left.copy()
+        have[head] -= 1
+        config = [head, *_best_fill(sizes, have.tolist(), capacity - sizes[head])]
         groups, times = np.unique(config, return_counts=True)
         repeats = int((left[groups] // times).min())
         for g in config:
@@ -120,28 +123,23 @@ def plan_large(counts: dict[int, int], capacity: int) -> tuple[dict[int, int], l
     return group_of, runs
 
 
-def _best_fill(size: np.ndarray, left: np.ndarray, head: int, room: int) -> list[int]:
-    """Up to three groups, present often enough beside ``head``, whose sizes fill ``room`` best."""
-    have = left.copy()
-    have[head] -= 1
-    fits = np.flatnonzero((have > 0) & (size <= room))
-    if not len(fits):
-        return []
-    best, chosen = int(size[fits[0]]), [int(fits[0])]
-    pairs = size[fits][:, None] + size[fits][None, :]
-    pairs[np.arange(len(fits)), np.arange(len(fits))] += np.where(have[fits] > 1, 0, room + 1)
-    for third in [None, *fits.tolist()]:
-        sums = pairs + (0 if third is None else size[third])
-        if third is not None:
-            at = int(np.searchsorted(fits, third))
-            if have[third] < 3:
-                sums[at, at] = room + 1
-            if have[third] < 2:
-                sums[at, :] = sums[:, at] = room + 1
-        sums = np.where(sums <= room, sums, -1)
-        i, j = divmod(int(sums.argmax()), len(fits))
-        if sums[i, j] > best:
-            best, chosen = int(sums[i, j]), [int(fits[i]), int(fits[j])] + ([] if third is None else [third])
+def _best_fill(size: list[int], have: list[int], room: int) -> list[int]:
+    """Groups, each at most as often as ``have`` says, whose sizes fill ``room`` best.
+
+    Of equal fills the one that uses the larger sizes more often is taken.
+    """
+    made = [1]  # bit n: the groups so far, from the smallest size up, can make a sum of n
+    for length, n in zip(reversed(size), reversed(have), strict=True):
+        sums = made[-1]
+        for _ in range(min(n, room // length)):
+            sums |= (sums << length) & ((2 << room) - 1)
+        made.append(sums)
+    total, chosen = made.pop().bit_length() - 1, []
+    for group, (length, n) in enumerate(zip(size, have, strict=True)):
+        smaller = made.pop()
+        times = next(k for k in range(min(n, total // length), -1, -1) if smaller >> (total - k * length) & 1)
+        chosen += [group] * times
+        total -= times * length
     return chosen
 
 

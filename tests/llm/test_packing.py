@@ -38,6 +38,17 @@ def test_sequences(spark, mean):
     assert len(at) <= 1.03 * sum(lengths) / 2048 + 2
 
 
+@pytest.mark.parametrize("lengths", [[300] * 600, [257 + i * 7 % 153 for i in range(3000)]])
+def test_sequences_of_middling_lengths(spark, lengths):
+    got = pack(spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "doc_id long, length long")).collect()
+    assert sorted(x.doc_id for x in got) == list(range(len(lengths)))
+    filled = {}
+    for x in got:
+        filled[x.sequence_id] = filled.get(x.sequence_id, 0) + x.length
+    assert max(filled.values()) <= 2048
+    assert len(filled) <= (100 if lengths[0] == 300 else 1.03 * sum(lengths) / 2048 + 2)
+
+
 def test_whole_documents(spark):
     texts = [None, "", "one two", "word " * 5000, "x" * 300, "word " * 2047, "word " * 2046] + ["tie"] * 40
     docs = spark.createDataFrame([(i if i else None, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int")
