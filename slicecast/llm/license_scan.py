@@ -1,7 +1,8 @@
 """Recognise licences by the order of their sentences.
 
 Every sentence of a text is normalised and looked up among known sentences of
-licences and licence notices. The identifiers found, in order, are matched
+licences and licence notices. A colon or semicolon ends a sentence as well, so
+notices are known by their clauses. The clauses found, in order, are matched
 against rules that name the sentences of each licence, so wrapped lines, comment
 marks, a copyright line in between or a missing title don't matter.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from slicecast.llm.tables import read
 MOST_BETWEEN = 2  # unknown sentences that may stand between two of a rule
 
 # Sentences of common licences and notices; letter case and punctuation don't count.
+# Where some texts have a comma and others a semicolon, the semicolon stands here.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
@@ -33,11 +36,13 @@ SENTENCES = {
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "apache-declared": "Licensed under the Apache License, Version 2.0.",
     "apache-notice": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+    "apache-named": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "gpl3-declared": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version.",
     "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "library-hope": "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "cc-by-nc-declared": "Licensed under CC BY-NC 4.0.",
     "cc-by-declared": "Licensed under CC BY 4.0.",
@@ -57,8 +62,29 @@ RULES = [
     ("MPL-2.0", ("mpl2-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-declared",)), ("CC-BY-NC-4.0", ("cc-by-nc-work",)), ("CC-BY-4.0", ("cc-by-declared",)), ("CC-BY-4.0", ("cc-by-work",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-declared",)),
+    ("Apache-2.0", ("apache-named",)),
 ]
 
+_GNU = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.0": ("Library General", "2"), "LGPL-2.1": ("Lesser General", "2.1"),
+        "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
+
+
+def _add_notices() -> None:
+    """Add the notices of the GNU licences."""
+    for key, (name, version) in _GNU.items():
+        terms = f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License"
+        notices = [(f"{key}-or-later", f"{terms} as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."),
+                   (f"{key}-only", f"{terms} version {version} as published by the Free Software Foundation."),
+                   (f"{key}-only", f"{terms} as published by the Free Software Foundation; version {version} of the License.")]
+        for licence, notice in notices:
+            for work, hope in (("program", "gpl-hope"), ("library", "library-hope")):
+                for sentence in (notice, f"This {work} is free software; {notice}"):
+                    SENTENCES[sentence] = sentence
+                    RULES.extend([(licence, (sentence,)), (licence, (sentence, hope))])
+
+
+_add_notices()
+
 _NOT_WORD = re.compile(r"[^a-z0-9]+")
 _SENTENCE_END = re.compile(r"(?<=[.:;])\s+|\n\s*\n")
 
@@ -67,21 +93,33 @@ def normalised(sentence: str) -> str:
     return _NOT_WORD.sub(" ", sentence.lower()).strip()
 
 
-def _known_sentences() -> dict[str, str]:
-    """Identifiers by normalised sentence, and by each of its parts where a semicolon or colon cuts it."""
+def _clauses(name: str) -> tuple[str, ...]:
+    """A known sentence's clauses, normalised; each is its own identifier."""
+    return tuple(normalised(s) for s in _SENTENCE_END.split(SENTENCES[name]))
+
+
+def _known_clauses() -> dict[str, tuple[str, ...]]:
+    """Clauses by the text of each run of them, as a comma may stand where another text has a semicolon."""
     known = {}
-    for name, sentence in SENTENCES.items():
-        first, *rest = (normalised(s) for s in _SENTENCE_END.split(sentence))
-        known[normalised(sentence)] = name
-        if rest:
-            known.setdefault(first, name)
+    for clauses in map(_clauses, SENTENCES):
+        for start, end in combinations(range(len(clauses) + 1), 2):
+            known[" ".join(clauses[start:end])] = clauses[start:end]
     return known
 
 
-_KNOWN = _known_sentences()
+def _rules_by_first() -> dict[str, list[tuple[str, tuple[str, ...]]]]:
+    """Rules in clauses by their first one, the longest first."""
+    rules: dict[str, dict[tuple[str, ...], str]] = {}
+    for licence, names in RULES:
+        clauses = tuple(c for name in names for c in _clauses(name))
+        rules.setdefault(clauses[0], {}).setdefault(clauses, licence)
+    return {first: sorted(((licence, rule) for rule, licence in own.items()), key=lambda r: -len(r[1])) for first, own in rules.items()}
+
+
+_KNOWN = _known_clauses()
 _FIRST_WORDS = tuple({k.split(" ", 1)[0] for k in _KNOWN})
 _HINT = re.compile(r"\b(?:" + "|".join(_FIRST_WORDS) + r")\b", re.IGNORECASE)
-_BY_LENGTH = sorted(RULES, key=lambda r: -len(r[1]))
+_BY_FIRST = _rules_by_first()
 
 
 def find_licences(text: str) -> list[tuple[str, int, int]]:
@@ -90,16 +128,15 @@ def find_licences(text: str) -> list[tuple[str, int, int]]:
         return []
     found, number = [], 0
     for sentence in _SENTENCE_END.split(text):
-        names = [_KNOWN.get(normalised(sentence))]
-        if names == [None] and "\n" in sentence:  # lines that no full stop parts from their neighbours
-            names = [_KNOWN.get(normalised(line)) for line in sentence.split("\n")]
-        for name in names:
-            if name:
-                found.append((number, name))
+        parts = [_KNOWN.get(normalised(sentence))]
+        if parts == [None] and "\n" in sentence:  # lines that no full stop parts from their neighbours
+            parts = [_KNOWN.get(normalised(line)) for line in sentence.split("\n")]
+        for clauses in parts:
+            found.extend((number, clause) for clause in clauses or ())
             number += 1
     licences = []
     while found:
-        for licence, rule in _BY_LENGTH:
+        for licence, rule in _BY_FIRST.get(found[0][1], ()):
             at = _fit(found, rule)
             if at is not None:
                 licences.append((licence, found[0][0], found[at[-1]][0]))
@@ -111,7 +148,7 @@ def find_licences(text: str) -> list[tuple[str, int, int]]:
 
 
 def _fit(found: list[tuple[int, str]], rule: tuple[str, ...]) -> list[int] | None:
-    """Places in ``found`` of a rule's sentences, beginning with the first one found."""
+    """Places in ``found`` of a rule's clauses, beginning with the first one found."""
     places, last = [], found[0][0]
     for i, (number, name) in enumerate(found):
         if len(places) == len(rule) or number - last > MOST_BETWEEN + 1:

@@ -16,6 +16,17 @@ def test_single_sentences_and_rules():
     assert [x[0] for x in find_licences(SENTENCES["gpl2-free"] + "\n" + SENTENCES["gpl-hope"])] == ["GPL-2.0-or-later"]
 
 
+def test_gnu_notices_are_told_by_licence_and_version():
+    notice = "This {} is free software{} you can redistribute it and/or\n# modify it under the terms of the GNU {} Public License as published by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version."
+    for work, name, version, licence in [("program", "General", "2", "GPL-2.0"), ("program", "General", "3", "GPL-3.0"), ("library", "Lesser General", "2.1", "LGPL-2.1"),
+                                         ("program", "Lesser General", "3", "LGPL-3.0"), ("program", "Affero General", "3", "AGPL-3.0")]:
+        for first, second in [(":", ","), (";", ";"), (",", ";")]:
+            text = "# Copyright 2020 A. Writer.\n# " + notice.format(work, first, name, second, version) + "\n#\n# " + SENTENCES["gpl-hope"]
+            assert [x[0] for x in find_licences(text)] == [licence + "-or-later"], text
+    assert find_licences("This program is free software: nobody pays for it.") == []
+    assert [x[0] for x in find_licences("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.")] == ["GPL-2.0-only"]
+
+
 def test_table(spark):
     rows = [(1, None), (2, ""), (None, "Licensed under CC BY 4.0."), (2, "x " * 50_000 + ". Licensed under CC BY 4.0.")]
     got = scan_licences(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, licences string")).collect()
