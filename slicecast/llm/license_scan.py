@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from slicecast.llm.tables import read
 
 MOST_BETWEEN = 2  # unknown sentences that may stand between two of a rule
+RESERVED = "LicenseRef-all-rights-reserved"
 
 # Sentences of common licences and notices; letter case and punctuation don't count.
 # Where some texts have a comma and others a semicolon, the semicolon stands here.
@@ -49,6 +50,7 @@ SENTENCES = {
     "cc-by-sa-declared": "Licensed under CC BY-SA 4.0.",
     "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc-by-nc-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "reserved": "All rights reserved.",
 }
 
 # Ordered sentences that tell a licence, by its SPDX identifier; the longest rule that fits wins.
@@ -62,15 +64,30 @@ RULES = [
     ("MPL-2.0", ("mpl2-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-declared",)), ("CC-BY-NC-4.0", ("cc-by-nc-work",)), ("CC-BY-4.0", ("cc-by-declared",)), ("CC-BY-4.0", ("cc-by-work",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-declared",)),
-    ("Apache-2.0", ("apache-named",)),
+    ("Apache-2.0", ("apache-named",)), (RESERVED, ("reserved",)),
 ]
 
 _GNU = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.0": ("Library General", "2"), "LGPL-2.1": ("Lesser General", "2.1"),
         "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+                     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+# Names by which one sentence declares a licence.
+_NAMES = {
+    "MIT": ["the MIT License"], "ISC": ["the ISC License"], "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
+    "BSD-2-Clause": ["the BSD 2-Clause License"], "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "the Creative Commons CC0 1.0 Universal License", "a Creative Commons CC0 1.0 Universal License"],
+    **{f"{k}-only": [f"the GNU {name} Public License, version {v}", f"the GNU {name} Public License v{v}", f"the {k.split('-')[0]}, version {v}"] for k, (name, v) in _GNU.items()},
+    **{f"{k}-or-later": [f"the GNU {name} Public License, version {v} or later", f"the GNU {name} Public License, version {v} or any later version"] for k, (name, v) in _GNU.items()},
+    **{f"CC-{k}-{v}": [f"CC {k} {v}", f"a Creative Commons {name} {v} {area} License", f"the Creative Commons {name} {v} {area} License"]
+       for k, name in _CREATIVE_COMMONS.items() for v, area in (("4.0", "International"), ("3.0", "Unported"))},
+}
+_DECLARES = ("Licensed under", "Released under", "Distributed under", "Available under",
+             *(f"This {work} is {how} under" for work in ("work", "project", "software", "program", "library", "document", "text") for how in ("licensed", "released", "distributed")))
 
 
 def _add_notices() -> None:
-    """Add the notices of the GNU licences."""
+    """Add the notices of the GNU licences, the dedication to the public domain and one-sentence declarations."""
     for key, (name, version) in _GNU.items():
         terms = f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License"
         notices = [(f"{key}-or-later", f"{terms} as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."),
@@ -81,6 +98,12 @@ def _add_notices() -> None:
                 for sentence in (notice, f"This {work} is free software; {notice}"):
                     SENTENCES[sentence] = sentence
                     RULES.extend([(licence, (sentence,)), (licence, (sentence, hope))])
+    SENTENCES["cc0-waiver"] = "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide."
+    RULES.append(("CC0-1.0", ("cc0-waiver",)))
+    for licence, names in _NAMES.items():
+        for sentence in (f"{declares} {name}." for declares in _DECLARES for name in names):
+            SENTENCES.setdefault(sentence, sentence)
+            RULES.append((licence, (sentence,)))
 
 
 _add_notices()
@@ -108,11 +131,16 @@ def _known_clauses() -> dict[str, tuple[str, ...]]:
 
 
 def _rules_by_first() -> dict[str, list[tuple[str, tuple[str, ...]]]]:
-    """Rules in clauses by their first one, the longest first."""
+    """Rules in clauses by their first one, the longest first.
+
+    Reserved rights that stand before a licence belong to its copyright line.
+    """
     rules: dict[str, dict[tuple[str, ...], str]] = {}
+    reserved = _clauses("reserved")
     for licence, names in RULES:
         clauses = tuple(c for name in names for c in _clauses(name))
-        rules.setdefault(clauses[0], {}).setdefault(clauses, licence)
+        for rule in (clauses, reserved + clauses) if licence != RESERVED else (clauses,):
+            rules.setdefault(rule[0], {}).setdefault(rule, licence)
     return {first: sorted(((licence, rule) for rule, licence in own.items()), key=lambda r: -len(r[1])) for first, own in rules.items()}
 
 
@@ -178,6 +206,11 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licences of every row of ``documents``, and whether all of them allow commercial use."""
-    found = scan_licences(read(spark, data_dir, "documents"))
-    return found.withColumn("commercial_use", ~F.exists("licences", lambda x: x.licence.contains("-NC-")))
+    """Licences of every row of ``documents``, and whether all of them allow commercial use; null where none is found."""
+    return with_commercial_use(scan_licences(read(spark, data_dir, "documents")))
+
+
+def with_commercial_use(found: DataFrame) -> DataFrame:
+    """Add commercial_use to rows with ``licences``: true if all allow it, null if there are none."""
+    forbids = F.exists("licences", lambda x: x.licence.contains("-NC-") | (x.licence == RESERVED))
+    return found.withColumn("commercial_use", F.when(F.size("licences") > 0, ~forbids))

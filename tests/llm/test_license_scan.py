@@ -1,6 +1,6 @@
 """Licences found in texts with wrapped, commented and interrupted notices."""
 
-from slicecast.llm.license_scan import SENTENCES, find_licences, scan_licences
+from slicecast.llm.license_scan import RESERVED, SENTENCES, find_licences, scan_licences, with_commercial_use
 
 
 def test_single_sentences_and_rules():
@@ -27,6 +27,18 @@ def test_gnu_notices_are_told_by_licence_and_version():
     assert [x[0] for x in find_licences("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.")] == ["GPL-2.0-only"]
 
 
+def test_commercial_use(spark):
+    texts = {
+        "No licence at all.": ([], None), "": ([], None), "All rights reserved.": ([RESERVED], False), "Copyright 2020 A. Writer. All rights reserved.\n\n" + SENTENCES["mit-grant"]: (["MIT"], True),
+        "Licensed under CC BY-NC-SA 4.0.": (["CC-BY-NC-SA-4.0"], False), "Licensed under CC BY-NC-ND 4.0.": (["CC-BY-NC-ND-4.0"], False), "Released under CC0 1.0.": (["CC0-1.0"], True),
+        "Released under the MIT License.": (["MIT"], True), "Released under the MIT License.\nLicensed under CC BY-NC 4.0.": (["MIT", "CC-BY-NC-4.0"], False),
+        "This work is licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], True),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: ([x.licence for x in r.licences], r.commercial_use) for r in with_commercial_use(scan_licences(docs)).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_table(spark):
     rows = [(1, None), (2, ""), (None, "Licensed under CC BY 4.0."), (2, "x " * 50_000 + ". Licensed under CC BY 4.0.")]
     got = scan_licences(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, licences string")).collect()
