@@ -4,7 +4,8 @@ A message quotes the one it answers, which may quote its own predecessor one
 level deeper. The passages of each quote level are normalised and hashed. A
 reply is joined to the latest earlier message whose own text and quotes look
 like its first and second quote level; failing that, whose own text does, or one
-paragraph of it. Conversations are the connected replies, in order of time and
+paragraph of it. Where the message answered is blank or missing, the next deeper
+level that names a message takes its place. Conversations are the connected replies, in order of time and
 without the quotes.
 """
 
@@ -38,22 +39,24 @@ def parse_quotes(text: str) -> tuple[str, list[int | None], list[int | None]]:
     """A message's own text, the keys by which it can be quoted, and the keys of what it quotes.
 
     Both lists hold a key for the passage with its quotes, one for the passage
-    alone and one for each of its paragraphs.
+    alone and one for each of its paragraphs; the second does so for every quote
+    level, the outermost first.
     """
-    levels: dict[int, list[str]] = {0: [], 1: [], 2: []}
+    levels: dict[int, list[str]] = {}
     lines = text.splitlines()
     depths = [m[1].count(">") if (m := _QUOTE.match(line)) else 0 for line in lines]
     for i, (line, depth) in enumerate(zip(lines, depths, strict=True)):
         body = _QUOTE.sub("", line)
         deeper = next((d for d, rest in zip(depths[i + 1:i + 3], lines[i + 1:i + 3], strict=True) if rest.strip(" >\t")), 0)
-        if depth in levels and not (deeper > depth and _ANNOUNCES.match(body)):
-            levels[depth].append(body)
-    own, first, second = ("\n".join(levels[d]).strip() for d in range(3))
+        if not (deeper > depth and _ANNOUNCES.match(body)):
+            levels.setdefault(depth, []).append(body)
+    passages = {depth: "\n".join(body).strip() for depth, body in levels.items()}
 
-    def keys(passage: str, quotes: str) -> list[int | None]:
+    def keys(depth: int) -> list[int | None]:
+        passage, quotes = passages.get(depth, ""), passages.get(depth + 1, "")
         paragraphs = [p for p in re.split(r"\n\s*\n", passage) if p.strip()]
         return [_key(passage, quotes), _key(passage), *(_key(p, "paragraph") for p in paragraphs)]
-    return own, keys(own, first), keys(first, second)
+    return passages.get(0, ""), keys(0), [key for depth in sorted(passages) if depth for key in keys(depth)]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,5 +29,16 @@ def test_threads(spark):
         (2, 0, "Hello all"), (2, 1, "First answer"), (2, 2, "Two paragraphs.\n\nThe other one."), (2, 3, "Only this part")]
 
 
+def test_deeper_quotes_bridge_blank_and_missing_messages(spark):
+    # Made-up mail: message 3 is blank but for its quote, and 5 and 6 are not in the table.
+    texts = {1: "The first question"}
+    for i, own in enumerate(["An answer", "", "A late answer", "Lost", "Lost as well", "The last word"], 2):
+        texts[i] = own + "\n\nOn Monday, Ann wrote:\n" + quote(texts[i - 1])
+    rows = [(i, DAY + dt.timedelta(hours=i), "a", t) for i, t in texts.items() if i not in (5, 6)]
+    got = build_conversations(spark.createDataFrame(rows, "message_id long, sent_at timestamp, author string, text string")).collect()
+    assert {r.message_id: r.reply_to for r in got} == {1: None, 2: 1, 3: 2, 4: 2, 7: 4}
+    assert {r.conversation_id for r in got} == {1}
+
+
 def test_empty_table(spark):
     assert build_conversations(spark.createDataFrame([], "message_id long, sent_at timestamp, author string, text string")).collect() == []
