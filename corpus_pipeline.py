@@ -44,9 +44,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document stands in which training sequence."""
-    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """The token ids of each piece of each document, and where it stands in which training sequence.
+
+    Places are dealt to row numbers, so that the ids are shuffled only once.
+    """
+    pieces = written(token_pieces(docs, tokenizer_file("byte_bpe_50k.json")).withColumn("row", F.monotonically_increasing_id()), "packing")
+    places = pack(pieces.select("row", "length")).select("row", "sequence_id", "offset")
+    return pieces.join(places, "row").drop("row")
 
 
 STAGES = [

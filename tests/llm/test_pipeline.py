@@ -2,7 +2,11 @@
 
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from slicecast.llm.tokens import tokenizer_file
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -26,6 +30,14 @@ def test_stages_take_effect(spark, tmp_path):
     assert passage in seen[3][43] and passage.split()[5] + " " + passage.split()[6] not in seen[3][44]
     packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect()
     assert {x.doc_id for x in packed} == set(seen[3])
+    library, sequences = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), {}
+    for x in sorted(packed, key=lambda x: (x.sequence_id, x.offset)):
+        sequence = sequences.setdefault(x.sequence_id, [])
+        assert len(sequence) == x.offset
+        sequence += np.frombuffer(x.ids, "<u4").tolist()
+    assert max(map(len, sequences.values())) <= 2048
+    for x in packed:
+        assert sequences[x.sequence_id][x.offset:x.offset + x.length] == [*library.encode(seen[3][x.doc_id] or "", add_special_tokens=False).ids, 0]
 
 
 def test_stages_take_empty_tables(spark, tmp_path):
