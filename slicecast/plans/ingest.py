@@ -93,7 +93,9 @@ class SliceTotalStore:
         merged = F.broadcast(ledger.select("batch_id", "pt_d"))
         known = self._stored("rows", self.ROWS).where(earlier).join(merged, ["batch_id", "pt_d"], "left_semi")
 
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256))
+        # Times count in microseconds since the epoch: their text would depend on the session's time zone and be cut to milliseconds.
+        typed = [F.unix_micros(c).alias(c) if c == "ingest_ts" else F.col(c) for c in RAW_COLUMNS]
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*typed)), 256))
         new = (valid_rows(raw_batch).withColumns({"row_id": digest, "pt_d": F.col("day")})
                .join(known.select("pt_d", "row_id"), ["pt_d", "row_id"], "left_anti"))
         old = self.totals().where(F.col("pt_d").isin(days))

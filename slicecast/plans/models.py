@@ -14,6 +14,7 @@ from slicecast.plans.backtest import dense_forecast_rows
 from slicecast.session import new_work_dir
 from slicecast.sources.bid_log import read_bid_log
 from slicecast.sources.reference import read_calendar, read_tasks
+from slicecast.sources.traffic import newest_day
 
 KEY = ["task_id", "pt_d", "time_slice"]
 SPAN = ("2026-05-11", "2026-06-14")
@@ -67,8 +68,8 @@ def origin_features(spark: SparkSession, data_dir: str, start=SPAN[0], end=SPAN[
         "base_next_x_ratio12": F.col("base_next_f") * F.exp(F.col("obs12_ratio"))})
 
 
-def remaining_model_rows(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY) -> DataFrame:
-    df = origin_features(spark, data_dir).where(F.col("time_slice") <= 46)
+def remaining_model_rows(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY, end=SPAN[1]) -> DataFrame:
+    df = origin_features(spark, data_dir, end=end).where(F.col("time_slice") <= 46)
     train, test = ml.split_by_day(df, as_date(split_day))
     model = ml.fit_ratio_regression(train.withColumn("_scale", F.col("base_remain") + 1.0),
                                     RATIO_FEATURES, "actual_remain", "base_remain", weight="_scale")
@@ -81,9 +82,9 @@ def remaining_traffic_model(spark: SparkSession, data_dir: str, split_day=SPLIT_
     return remaining_model_rows(spark, data_dir, split_day).select(*KEY, "actual_remain", "pred_remain")
 
 
-def next_slice_traffic_model(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY) -> DataFrame:
+def next_slice_traffic_model(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY, end=SPAN[1]) -> DataFrame:
     """Requests of the next slice learned from the state at each origin."""
-    df = origin_features(spark, data_dir).where(F.col("time_slice") <= 46)
+    df = origin_features(spark, data_dir, end=end).where(F.col("time_slice") <= 46)
     train, test = ml.split_by_day(df, as_date(split_day))
     model = ml.fit_count_regression(train, COUNT_FEATURES, "actual_next")
     return (ml.predict_count_regression(model, test, "pred_next")
@@ -139,9 +140,9 @@ def win_features(spark: SparkSession, data_dir: str, start=SPAN[0], end=SPAN[1])
             }))
 
 
-def zero_inflated_win_model(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY) -> DataFrame:
+def zero_inflated_win_model(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY, end=SPAN[1]) -> DataFrame:
     """Chance of any next-slice win times the expected wins when there are some."""
-    df = win_features(spark, data_dir)
+    df = win_features(spark, data_dir, end=end)
     train, test = ml.split_by_day(df, as_date(split_day))
     model = ml.fit_zero_inflated(train, WIN_FEATURES, "next_win", WIN_COUNT_FEATURES)
     return (model.transform(test)
@@ -185,7 +186,7 @@ def _bid_features(df: DataFrame, horizon: str, alpha) -> DataFrame:
 
 
 def outcome_response_model(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY,
-                           alphas=None) -> DataFrame:
+                           alphas=None, end=None) -> DataFrame:
     """Stage V2: next-slice and remaining wins, cost and value under every
     candidate bid multiplier, from the pacing state at each held-out origin.
 
@@ -193,9 +194,10 @@ def outcome_response_model(spark: SparkSession, data_dir: str, split_day=SPLIT_D
     the chance of any, and the size when there is some. They use the logged bid,
     and only origins that have one. What does not depend on the bid is scored
     once an origin; the candidates add their own terms. The outcomes that
-    followed at the logged bid are carried as ``actual_*`` for scoring.
+    followed at the logged bid are carried as ``actual_*`` for scoring. The held-out
+    days go up to ``end``, by default the newest day with traffic.
     """
-    rows = outcome_rows(spark, data_dir).select(
+    rows = outcome_rows(spark, data_dir, end=end or newest_day(spark, data_dir, SPAN[1])).select(
         *KEY, *WIN_FEATURES, *[f"{h}_{c}" for h in HORIZONS for c in ("alpha", "traffic", *OUTCOMES)])
     path = new_work_dir(spark, "outcome_rows")
     rows.write.parquet(path)  # read by every fit and by the forecast

@@ -20,13 +20,13 @@ from slicecast.plans.response import chosen_alpha, pacing_inputs
 from slicecast.functions.exprs import corrected_forecast
 from slicecast.sources.bid_log import read_bid_log
 from slicecast.sources.reference import read_tasks
-from slicecast.sources.traffic import newest_day
+from slicecast.sources.traffic import day_span
 
 KEY = ["task_id", "pt_d", "time_slice"]
 
 
-def origin_feature_table(spark: SparkSession, data_dir: str, start=SPAN[0], end=None) -> DataFrame:
-    """One row per task, day and origin slice of the dense grid, up to the newest day by default.
+def origin_feature_table(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """One row per task, day and origin slice of the dense grid, by default of every day with a full look-back.
 
     Traffic features come from the dense forecast rows (calendar, slot, the
     seven-day history shape and the day so far); the bid and pacing state comes
@@ -35,7 +35,10 @@ def origin_feature_table(spark: SparkSession, data_dir: str, start=SPAN[0], end=
     ``(task_id, pt_d)``, so the key join does not reshuffle either of them more
     than once.
     """
-    s, e = as_date(start), as_date(end or newest_day(spark, data_dir, start))
+    if start is None or end is None:
+        first, last = day_span(spark, data_dir)
+        start, end = start or (first + dt.timedelta(days=7) if first else SPAN[0]), end or last or start or SPAN[0]
+    s, e = as_date(start), as_date(end)
     traffic = origin_features(spark, data_dir, s, e)
     tasks = read_tasks(spark, data_dir).select("task_id", "budget", "target_cpa")
     state = bidgrid.pacing_state(bidgrid.bid_grid(read_bid_log(spark, data_dir, s, e)),

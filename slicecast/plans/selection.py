@@ -29,6 +29,7 @@ from slicecast.operators import bidgrid
 from slicecast.plans import models
 from slicecast.plans.response import fitted_curves
 from slicecast.sources.bid_log import read_bid_log
+from slicecast.sources.traffic import newest_day
 
 KEY = ["task_id", "pt_d", "time_slice"]
 CANDIDATES = ("baseline", "v0_corrected", "v1_learned")
@@ -41,9 +42,9 @@ def _log_sq(pred, actual):
     return (F.log1p(F.greatest(F.lit(0.0), pred)) - F.log1p(actual.cast("double"))) ** 2
 
 
-def bid_outcomes(spark: SparkSession, data_dir: str, split_day) -> DataFrame:
+def bid_outcomes(spark: SparkSession, data_dir: str, split_day, end) -> DataFrame:
     """Per held-out origin: the bid, cost and value of the rest of the day, and cost and value per request by the curves of earlier days."""
-    first, last = as_date(split_day), as_date(models.SPAN[1])
+    first, last = as_date(split_day), as_date(end)
     grid = bidgrid.remaining_labels(bidgrid.bid_grid(read_bid_log(spark, data_dir, first, last)))
     after = models.with_rest_of_day_bid(grid).select(*KEY, "remain_alpha", "remain_cost", "remain_value")
     rates = [curve_value("remain_alpha", *[f"{k}_{c}" for c in "abc"]).alias(f"{k}_rate") for k in ("cost", "value")]
@@ -51,12 +52,12 @@ def bid_outcomes(spark: SparkSession, data_dir: str, split_day) -> DataFrame:
             .select(*KEY, "remain_cost", "remain_value", *rates))
 
 
-def candidate_terms(spark: SparkSession, data_dir: str, split_day=models.SPLIT_DAY) -> DataFrame:
+def candidate_terms(spark: SparkSession, data_dir: str, split_day, end) -> DataFrame:
     """Per candidate: the terms that depend on its traffic forecast, on the held-out origins."""
-    rows = models.remaining_model_rows(spark, data_dir, split_day)
-    nxt = models.next_slice_traffic_model(spark, data_dir, split_day).select(*KEY, "pred_next")
+    rows = models.remaining_model_rows(spark, data_dir, split_day, end)
+    nxt = models.next_slice_traffic_model(spark, data_dir, split_day, end).select(*KEY, "pred_next")
     df = rows.join(nxt, KEY, "left").where(F.col("actual_next").isNotNull())
-    df = df.join(bid_outcomes(spark, data_dir, split_day), KEY, "left")
+    df = df.join(bid_outcomes(spark, data_dir, split_day, end), KEY, "left")
     scale = F.exp(F.col("obs12_ratio"))
     long = df.select(
         "actual_remain", "actual_next", "obs_cum", "remain_cost", "remain_value", "cost_rate", "value_rate",
@@ -81,23 +82,28 @@ def candidate_terms(spark: SparkSession, data_dir: str, split_day=models.SPLIT_D
                  ((curves[0] + curves[1]) / 2).alias("curve_loss")))
 
 
-def win_loss(spark: SparkSession, data_dir: str, split_day=models.SPLIT_DAY) -> DataFrame:
+def win_loss(spark: SparkSession, data_dir: str, split_day, end) -> DataFrame:
     """One row: the win model's loss on the held-out days."""
-    win = models.zero_inflated_win_model(spark, data_dir, split_day)
+    win = models.zero_inflated_win_model(spark, data_dir, split_day, end)
     any_win = (F.col("actual_next_win") > 0).cast("double")
     return win.agg((F.avg((F.col("p_nonzero") - any_win) ** 2)
                     + F.avg(_log_sq(F.col("pred_win"), F.col("actual_next_win")))).alias("win_loss"))
 
 
 def loss_report(spark: SparkSession, data_dir: str, split_day=models.SPLIT_DAY,
-                weights: dict[str, float] | None = None) -> DataFrame:
+                weights: dict[str, float] | None = None, end=None) -> DataFrame:
     """Per candidate model: each loss term, its weight and the weighted score,
-    lowest score first."""
+    lowest score first.
+
+    Held-out days go up to ``end``, by default the newest day with traffic. A
+    candidate that lacks a term has no score and comes last.
+    """
+    end = end or newest_day(spark, data_dir, models.SPAN[1])
     wts = {**DEFAULT_WEIGHTS, **(weights or {})}
     each = F.explode(F.array(*[F.lit(m) for m in CANDIDATES])).alias("model")
-    out = (win_loss(spark, data_dir, split_day).select("win_loss", each)
-           .join(candidate_terms(spark, data_dir, split_day), "model", "left"))
-    score = sum(F.coalesce(F.col(t), F.lit(0.0)) * F.lit(wts[t]) for t in TERMS)
+    out = (win_loss(spark, data_dir, split_day, end).select("win_loss", each)
+           .join(candidate_terms(spark, data_dir, split_day, end), "model", "left"))
+    score = sum(F.col(t) * F.lit(wts[t]) for t in TERMS)
     return (out.withColumn("score", score).withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
             .select("model", "n", *TERMS, "score")
-            .orderBy("score"))
+            .orderBy(F.asc_nulls_last("score")))

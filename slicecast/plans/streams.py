@@ -124,9 +124,8 @@ def stream_batch_reconciliation(spark: SparkSession, data_dir: str, lateness_min
     """Stream slices next to the batch bid log on the stream's days, full outer
     match on the key, to find slices lost, doubled or dropped as late."""
     stream = event_slice_stream(spark, data_dir, lateness_minutes)
-    # One row per day of the stream: a size bounded by the calendar, so broadcast.
-    days = stream.select("pt_d").distinct()
-    log = read_bid_log(spark, data_dir).join(F.broadcast(days), "pt_d", "left_semi")
+    days = refresh.days_of(stream)
+    log = read_bid_log(spark, data_dir, min(days, default=dt.date.max), max(days, default=dt.date.max)).where(F.col("pt_d").isin(days))
     s = stream.select(*KEY, F.col("req_cnt").alias("stream_req"), F.col("cost").alias("stream_cost"))
     g = log.select(*KEY, F.col("req_cnt").alias("log_req"), F.col("cost").alias("log_cost"))
     j = s.join(g, KEY, "full")

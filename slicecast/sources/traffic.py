@@ -91,14 +91,33 @@ def read_slice_totals(spark: SparkSession, data_dir: str, start=None, end=None)
     return slice_totals(read_traffic(spark, data_dir), start, end)
 
 
+def outermost_day(raw: DataFrame, newest: bool = True):
+    """The last (or first) day with a valid row in ``raw``, None if there is none.
+
+    Day keys sort like the days they name. So the search takes the outermost key,
+    reading that column alone, and looks for one valid row of its day. Only where
+    there is none, it goes on with the next key. Nothing is shuffled but one row a task.
+    """
+    keys = raw.where(parse_day_key(F.col("pt_d")).isNotNull())
+    outermost, inside = (F.max, Column.__lt__) if newest else (F.min, Column.__gt__)
+    left = keys
+    while key := left.agg(outermost("pt_d")).first()[0]:
+        valid = with_reason(raw.where(F.col("pt_d") == key)).where(F.col("reason").isNull()).select("day").first()
+        if valid:
+            return valid.day
+        left = keys.where(inside(F.col("pt_d"), key))
+    return None
+
+
 def newest_day(spark: SparkSession, data_dir: str, otherwise=None):
     """The last day with a valid traffic row, or ``otherwise`` if there is none."""
-    return valid_rows(read_traffic(spark, data_dir)).agg(F.max("day")).first()[0] or otherwise
+    return outermost_day(read_traffic(spark, data_dir)) or otherwise
 
 
 def day_span(spark: SparkSession, data_dir: str):
     """The first and the last day with a valid traffic row, each None if there is none."""
-    return tuple(valid_rows(read_traffic(spark, data_dir)).agg(F.min("day"), F.max("day")).first())
+    raw = read_traffic(spark, data_dir)
+    return outermost_day(raw, newest=False), outermost_day(raw)
 
 
 def load_slice_totals(raw: DataFrame, output_dir: str, quarantine_dir: str | None = None) -> None:

@@ -11,6 +11,7 @@ from slicecast.plans import ingest
 from slicecast.plans.sql import load
 from slicecast.plans.ingest import SliceTotalStore
 from slicecast.sources.tables import TRAFFIC
+from slicecast.sources.traffic import outermost_day
 
 TS = dt.datetime(2026, 6, 2, 1, 0)
 
@@ -97,3 +98,32 @@ def test_a_stopped_merge_counts_once_when_repeated(spark, traffic_dir, tmp_path,
 def test_loads_of_empty_tables_are_empty(spark, tmp_path):
     spark.createDataFrame([], TRAFFIC).write.parquet(f"{tmp_path}/traffic.parquet")
     assert ingest.traffic_slice_load(spark, str(tmp_path)).count() == 0
+
+
+def test_merged_rows_are_told_apart_by_their_values(spark, tmp_path):
+    """Two counts landing 300 microseconds apart both count; a row sent again under another time zone does not."""
+    row = ("t1", "20260601", "7", 10, "p1", TS)
+    later = (*row[:5], TS + dt.timedelta(microseconds=300))
+    store = SliceTotalStore(spark, str(tmp_path / "store"))
+    store.merge("a", spark.createDataFrame([row], TRAFFIC))
+    store.merge("b", spark.createDataFrame([later], TRAFFIC))
+    assert [r.req_cnt for r in store.totals().collect()] == [20]
+    sent = spark.createDataFrame([row, later], TRAFFIC)
+    sent.write.parquet(f"{tmp_path}/sent")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        store.merge("c", spark.read.parquet(f"{tmp_path}/sent"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.req_cnt for r in store.totals().collect()] == [20]
+
+
+def test_outermost_days_have_a_valid_row(spark):
+    """Keys that name no day, and days without a valid row, are passed over at both ends."""
+    row = lambda day, n=1, task="t1": (task, day, "7", n, "p1", TS)
+    raw = spark.createDataFrame([row("20260503", -1), row("20260504"), row("20260510"), row("20260512"), row("20260513", None),
+                                 row("20260514", 1, None), row("20261399"), row("9"), row(None)], TRAFFIC)
+    assert outermost_day(raw) == dt.date(2026, 5, 12)
+    assert outermost_day(raw, newest=False) == dt.date(2026, 5, 4)
+    assert outermost_day(raw.where("req_cnt < 0")) is None
