@@ -15,14 +15,8 @@ from slicecast.sources.reference import read_tasks
 from slicecast.sources.tables import read_table, table_path
 from slicecast.sources.traffic import read_slice_totals
 from slicecast.streaming import refresh
-from slicecast.streaming.events import (
-    latest_per_key,
-    read_log,
-    run_event_stream,
-    stream_slices,
-    utc_day,
-    write_batch,
-)
+from slicecast.streaming.batchlog import BatchLog
+from slicecast.streaming.events import run_event_stream, slice_log, stream_slices, utc_day
 
 KEY = ["task_id", "pt_d", "time_slice"]
 FORECAST_SCHEMA = ("task_id string, pt_d date, time_slice int, obs_cum bigint, base_cum double, "
@@ -46,6 +40,21 @@ def event_slice_stream(spark: SparkSession, data_dir: str, lateness_minutes: int
     return stream_slices(spark, out)
 
 
+def stream_history_compaction(spark: SparkSession, data_dir: str, lateness_minutes: int = 120,
+                              out_dir: str | None = None, source: str | None = None) -> DataFrame:
+    """Stream bid events into slice totals and merge the batches of closed days.
+
+    Returns a row per stored day, read back from what is stored: whether it is merged, its number
+    of stream slices and their sums.
+    """
+    out, ckpt = _dirs(spark, "stream_history_compaction", out_dir)
+    run_event_stream(spark, source or table_path(data_dir, "bid_events"), out, ckpt, lateness_minutes)
+    log = slice_log(out)
+    sums = [F.sum(c).alias(c) for c in ("event_cnt", "req_cnt", "win_cnt", "cost", "value")]
+    return (log.current(spark).groupBy("pt_d").agg(F.count(F.lit(1)).alias("slice_cnt"), *sums)
+            .select("pt_d", F.col("pt_d").isin(list(log.merged_days(spark))).alias("merged"), "slice_cnt", "event_cnt", "req_cnt", "win_cnt", "cost", "value"))
+
+
 def stored_baseline(data_dir: str, out: str, hist_days: int = 7) -> refresh.DayTable:
     """The seven-day baseline of every task with traffic in the look-back, made once for each stream day."""
 
@@ -60,15 +69,13 @@ def stored_baseline(data_dir: str, out: str, hist_days: int = 7) -> refresh.DayT
     return refresh.DayTable(f"{out}/baseline", BASELINE_SCHEMA, make)
 
 
-def forecast_refresher(data_dir: str, out: str, hist_days: int = 7):
+def forecast_refresher(data_dir: str, out: str, log: BatchLog, hist_days: int = 7):
     """``on_batch`` hook: re-forecast every stream slice of the touched task-days."""
     baseline = stored_baseline(data_dir, out, hist_days)
 
     def on_batch(spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
         base = baseline.rows(spark, refresh.days_of(touched))
-        rows = refresh.remaining_forecast(stream_slices(spark, out, touched), base)
-        write_batch(rows.select(*[c.split()[0] for c in FORECAST_SCHEMA.split(", ")]),
-                    f"{out}/forecasts", batch_id)
+        log.write(refresh.remaining_forecast(stream_slices(spark, out, touched), base), batch_id)
 
     return on_batch
 
@@ -78,17 +85,17 @@ def stream_remaining_forecast(spark: SparkSession, data_dir: str, lateness_minut
     """As stream slices change, refresh each task's corrected forecast of the
     day's remaining requests; return the latest forecast per stream slice."""
     out, ckpt = _dirs(spark, "stream_remaining_forecast", out_dir)
+    log = BatchLog(f"{out}/forecasts", FORECAST_SCHEMA)
     run_event_stream(spark, source or table_path(data_dir, "bid_events"), out, ckpt, lateness_minutes,
-                     on_batch=forecast_refresher(data_dir, out))
-    return latest_per_key(read_log(spark, f"{out}/forecasts", FORECAST_SCHEMA))
+                     on_batch=forecast_refresher(data_dir, out, log), logs=[log])
+    return log.current(spark)
 
 
-def pacing_refresher(data_dir: str, out: str):
+def pacing_refresher(data_dir: str, out: str, log: BatchLog):
     """``on_batch`` hook: refresh the pacing state of the touched task-days."""
 
     def on_batch(spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
-        rows = refresh.pacing(stream_slices(spark, out, touched), read_tasks(spark, data_dir))
-        write_batch(rows, f"{out}/pacing", batch_id)
+        log.write(refresh.pacing(stream_slices(spark, out, touched), read_tasks(spark, data_dir)), batch_id)
 
     return on_batch
 
@@ -97,9 +104,10 @@ def stream_pacing_state(spark: SparkSession, data_dir: str, lateness_minutes: in
                         out_dir: str | None = None, source: str | None = None) -> DataFrame:
     """Streaming pacing state per task and stream slice; returns the latest state."""
     out, ckpt = _dirs(spark, "stream_pacing_state", out_dir)
+    log = BatchLog(f"{out}/pacing", PACING_SCHEMA)
     run_event_stream(spark, source or table_path(data_dir, "bid_events"), out, ckpt, lateness_minutes,
-                     on_batch=pacing_refresher(data_dir, out))
-    return latest_per_key(read_log(spark, f"{out}/pacing", PACING_SCHEMA))
+                     on_batch=pacing_refresher(data_dir, out, log), logs=[log])
+    return log.current(spark)
 
 
 def stream_delivery_audit(spark: SparkSession, data_dir: str, lateness_minutes: int = 120) -> DataFrame:
@@ -153,7 +161,7 @@ def stored_curves(data_dir: str, out: str, hist_days: int = 7) -> refresh.DayTab
     return refresh.DayTable(f"{out}/curves", CURVE_SCHEMA, make)
 
 
-def replan_refresher(data_dir: str, out: str, hist_days: int = 7):
+def replan_refresher(data_dir: str, out: str, log: BatchLog, hist_days: int = 7):
     """``on_batch`` hook: for the touched task-days, refresh the remaining-traffic
     forecast and solve the day's cost and value curves for the multiplier that
     meets the budget and CPA limits at every stream slice."""
@@ -174,9 +182,8 @@ def replan_refresher(data_dir: str, out: str, hist_days: int = 7):
         ac = resp.cpa_alpha(F.col("cost_cum"), F.col("value_cum"), F.col("target_cpa"), traffic)
         fitted = F.col("cost_a").isNotNull()  # without bid history the forecast stands, but no bid is advised
         rows = (df.withColumns({"alpha_b": F.when(fitted, ab), "alpha_c": F.when(fitted, ac)})
-                .withColumn("alpha", F.least("alpha_b", "alpha_c"))
-                .select(*[c.split()[0] for c in REPLAN_SCHEMA.split(", ")]))
-        write_batch(rows, f"{out}/replans", batch_id)
+                .withColumn("alpha", F.least("alpha_b", "alpha_c")))
+        log.write(rows, batch_id)
         slices.unpersist()
 
     return on_batch
@@ -188,6 +195,7 @@ def replan_stream(spark: SparkSession, data_dir: str, lateness_minutes: int = 12
     refresh remaining traffic, response curves and the bid multiplier; return
     the latest plan per task and stream slice."""
     out, ckpt = _dirs(spark, "replan_stream", out_dir)
+    log = BatchLog(f"{out}/replans", REPLAN_SCHEMA)
     run_event_stream(spark, source or table_path(data_dir, "bid_events"), out, ckpt, lateness_minutes,
-                     on_batch=replan_refresher(data_dir, out))
-    return latest_per_key(read_log(spark, f"{out}/replans", REPLAN_SCHEMA))
+                     on_batch=replan_refresher(data_dir, out, log), logs=[log])
+    return log.current(spark)

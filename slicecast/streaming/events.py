@@ -9,22 +9,24 @@ watermark, and both the de-duplication state (per event id) and the
 aggregation state (per task and 30-minute window) are evicted once the
 watermark passes them.
 
-Sinks are append-only logs keyed by micro-batch id: a batch is written to its
-own folder, overwritten if the batch is replayed after a failure, and readers
+Sinks are batch logs (``slicecast.streaming.batchlog``): a batch is written to
+its own folder, overwritten if the batch is replayed after a failure, and readers
 take the row of the latest batch per key. That makes every sink idempotent and
-a restart from the checkpoint neither loses nor double counts events.
+a restart from the checkpoint neither loses nor double counts events. Days that
+no event can change any more are merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slicecast.sources.tables import BID_EVENTS, read_stored
+from slicecast.streaming.batchlog import BatchLog
 
-KEY = ["task_id", "pt_d", "time_slice"]
 DAY_US = 86_400_000_000
 SLICE_US = 1_800_000_000
 
@@ -83,24 +85,6 @@ def slice_totals_of(events: DataFrame) -> DataFrame:
                       "req_cnt", "win_cnt", "cost", "value", "event_cnt")
 
 
-def latest_per_key(log: DataFrame, key=KEY) -> DataFrame:
-    """Rows of the latest micro-batch per key from a batch-keyed sink log."""
-    cols = [c for c in log.columns if c not in (*key, "batch_id")]
-    latest = F.max_by(F.struct(*cols), F.col("batch_id"))
-    return log.groupBy(*key).agg(latest.alias("_r")).select(*key, *[F.col(f"_r.{c}").alias(c) for c in cols])
-
-
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch to ``root/batch_id=<n>``, partitioned by day; a
-    replay overwrites it. Readers prune to the days they need."""
-    df.write.mode("overwrite").partitionBy("pt_d").parquet(f"{root}/batch_id={batch_id}")
-
-
-def read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """A batch-keyed sink log, or an empty frame before the first batch."""
-    return read_stored(spark, root, f"{schema}, batch_id bigint")
-
-
 SLICE_SCHEMA = ("task_id string, pt_d date, time_slice int, req_cnt bigint, win_cnt bigint, "
                 "cost double, value double, event_cnt bigint")
 
@@ -114,25 +98,47 @@ def stream_day_cumulative(slices: DataFrame) -> DataFrame:
                                "cost_cum": F.sum("cost").over(w), "value_cum": F.sum("value").over(w)})
 
 
+def slice_log(out_dir: str) -> BatchLog:
+    """The stream slices that ``run_event_stream`` keeps in ``out_dir``."""
+    return BatchLog(f"{out_dir}/slices", SLICE_SCHEMA)
+
+
+def closed_before(spark: SparkSession, source: str, out_dir: str, lateness_minutes: int = 120) -> dt.date | None:
+    """The first UTC day that may still change.
+
+    A day is closed once an event has arrived that is later than its end by the lateness limit:
+    events come in the order of arrival, so no later one can count for it. The latest arrival is
+    itself kept as a stream with a checkpoint, so each event is read once.
+    """
+    root = f"{out_dir}/arrivals"
+    arrivals = read_event_stream(spark, source).agg(F.unix_micros(F.max("received_at")).alias("received_us"))
+    (arrivals.writeStream.outputMode("complete").option("checkpointLocation", f"{out_dir}/_arrivals").trigger(availableNow=True)
+     .foreachBatch(lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")).start().awaitTermination())
+    day = utc_day(F.max("received_us") - lateness_minutes * 60_000_000)
+    return read_stored(spark, root, "received_us bigint, batch_id bigint").agg(day).first()[0]
+
+
 def run_event_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                      lateness_minutes: int = 120, max_files_per_trigger: int | None = None,
                      on_batch: Callable[[SparkSession, DataFrame, int], None] | None = None,
-                     available_now: bool = True):
+                     available_now: bool = True, logs: Collection[BatchLog] = ()):
     """Run the slice stream from ``source`` into ``out_dir/slices``.
 
     Update mode emits the running totals of every slice a batch changed;
     ``on_batch(spark, touched_slices, batch_id)`` then lets later stages refresh
     what depends on them (forecasts, pacing state), after the slices are stored.
+    With ``available_now``, the closed days of the slices and of ``logs``, which
+    the later stages write, are merged once the available events are done.
     Returns the started query (already finished with ``available_now``).
     """
-    slices_root = f"{out_dir}/slices"
+    slices = slice_log(out_dir)
     stream = slice_totals_of(counted_events(read_event_stream(spark, source, max_files_per_trigger),
                                             lateness_minutes))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, slices_root, batch_id)
+        slices.write(batch, batch_id)
         if on_batch is not None:  # from the stored rows: using the batch again would run its state again
-            stored = batch.sparkSession.read.schema(SLICE_SCHEMA).parquet(f"{slices_root}/batch_id={batch_id}")
+            stored = slices.batch(batch.sparkSession, batch_id)
             on_batch(batch.sparkSession, stored.select("task_id", "pt_d").distinct(), batch_id)
 
     writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -141,14 +147,18 @@ def run_event_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        first_open = closed_before(spark, source, out_dir, lateness_minutes)
+        for log in (slices, *logs) if first_open else ():
+            log.merge(spark, first_open)
+            log.remove_merged(spark)
     return query
 
 
 def stream_slices(spark: SparkSession, out_dir: str, task_days: DataFrame | None = None) -> DataFrame:
     """The current stream slices written by ``run_event_stream``, optionally only
-    those of the given task-days (the day filter prunes the log's partitions)."""
-    log = read_log(spark, f"{out_dir}/slices", SLICE_SCHEMA)
-    if task_days is not None:
-        days = [r[0] for r in task_days.select("pt_d").distinct().collect()]
-        log = log.where(F.col("pt_d").isin(days)).join(task_days, ["task_id", "pt_d"], "left_semi")
-    return latest_per_key(log).select(*KEY, "req_cnt", "win_cnt", "cost", "value", "event_cnt")
+    those of the given task-days (the day filter prunes the stored partitions)."""
+    log = slice_log(out_dir)
+    if task_days is None:
+        return log.current(spark)
+    days = [r[0] for r in task_days.select("pt_d").distinct().collect()]
+    return log.current(spark, days).join(task_days, ["task_id", "pt_d"], "left_semi").select(*log.columns)

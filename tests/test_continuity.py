@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from slicecast.plans import forecast, ingest, planning, response
-from slicecast.streaming.events import SLICE_SCHEMA, read_log
+from slicecast.sources.tables import read_stored
+from slicecast.streaming.events import SLICE_SCHEMA
 
 
 def test_issues_land_in_two_calls(spark, sf0001, tmp_path):
@@ -32,10 +33,10 @@ def test_bundle_keeps_task_days_without_bids(spark, sf0001, tmp_path):
 
 
 def test_only_a_missing_log_is_empty(spark, tmp_path):
-    assert read_log(spark, f"{tmp_path}/none", SLICE_SCHEMA).count() == 0
+    assert read_stored(spark, f"{tmp_path}/none", SLICE_SCHEMA).count() == 0
     (tmp_path / "part-0.parquet").write_bytes(b"not parquet, made up for the test")
     with pytest.raises(Exception):
-        read_log(spark, str(tmp_path), SLICE_SCHEMA).count()
+        read_stored(spark, str(tmp_path), SLICE_SCHEMA).count()
 
 
 def test_budget_bound_bids_are_feasible(spark, sf001):

@@ -9,6 +9,8 @@ import pytest
 
 from slicecast.plans import streams
 from slicecast.sources.tables import BID_EVENTS
+from slicecast.streaming.batchlog import BatchLog
+from slicecast.streaming.events import slice_log
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 6, 1, 0, 0, tzinfo=UTC)
@@ -99,3 +101,48 @@ def test_refreshed_tables_do_not_depend_on_batches(spark, sf0001, tmp_path):
         assert once and set(once) == set(parts)
         for key, row in once.items():
             assert parts[key] == pytest.approx(row, nan_ok=True), (name, key)
+
+
+def test_closed_days_are_merged_whatever_the_cuts_and_stops(spark, sf0001, tmp_path, monkeypatch):
+    """Landing in parts, with a stop amid a merge, stores the slices of one run and merges the same days."""
+    events = spark.read.parquet(f"{sf0001}/bid_events.parquet").where("received_at < '2026-06-12 01:59'")
+    events.coalesce(1).write.parquet(f"{tmp_path}/whole")
+    once = sorted(streams.stream_history_compaction(spark, sf0001, out_dir=f"{tmp_path}/once", source=f"{tmp_path}/whole").collect())
+    assert [r.pt_d.day for r in once if r.merged] == [8, 9, 10]  # the 11th may still change until two o'clock
+    slices = {tuple(r[:3]): tuple(r[3:]) for r in slice_log(f"{tmp_path}/once").current(spark).collect()}
+    assert slices == {tuple(r[:3]): tuple(r[3:]) for r in streams.event_slice_stream(spark, sf0001, source=f"{tmp_path}/whole").collect()}
+
+    cuts = ["2026-06-08", "2026-06-09 13:00", "2026-06-10 02:00", "2026-06-11 09:00", "2026-06-13"]
+    for part, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        events.where(f"received_at >= '{start}' and received_at < '{end}'").coalesce(1).write.parquet(f"{tmp_path}/landing/{part}")
+        run = lambda: streams.stream_history_compaction(spark, sf0001, out_dir=f"{tmp_path}/parts", source=f"{tmp_path}/landing/*")
+        if part == 2:  # the merged rows are written, but readers are not switched to them
+            with monkeypatch.context() as stopped:
+                stopped.setattr(type(spark), "createDataFrame", lambda *a, **k: (_ for _ in ()).throw(InterruptedError()))
+                with pytest.raises(InterruptedError):
+                    run()
+        parts = sorted(run().collect())
+    assert [tuple(r)[:6] for r in parts] == [tuple(r)[:6] for r in once]
+    for a, b in zip(parts, once, strict=True):
+        assert (a.cost, a.value) == pytest.approx((b.cost, b.value))
+
+
+def test_merged_batches_go_and_later_ones_count(spark, tmp_path):
+    """Of a merged day, one table is read; a batch that still changes it is taken on top and merged again."""
+    log = BatchLog(str(tmp_path / "log"), "task_id string, pt_d date, time_slice int, n bigint")
+    day = [dt.date(2026, 6, d) for d in (1, 2, 3)]
+    rows = lambda *r: spark.createDataFrame(r, log.schema)
+    stored = lambda: sorted(map(tuple, log.current(spark).collect()))
+    log.write(rows(("a", day[0], 1, 1), ("a", day[0], 2, 1)), 0)
+    log.write(rows(("a", day[0], 1, 5), ("b", day[1], 1, 2)), 1)
+    log.merge(spark, day[1])
+    log.remove_merged(spark)
+    assert sorted(p.name for p in (tmp_path / "log/batches").iterdir()) == ["batch_id=1"]  # its second day is open
+    assert stored() == [("a", day[0], 1, 5), ("a", day[0], 2, 1), ("b", day[1], 1, 2)]
+    log.write(rows(("a", day[0], 2, 7)), 2)
+    assert stored() == [("a", day[0], 1, 5), ("a", day[0], 2, 7), ("b", day[1], 1, 2)]
+    log.merge(spark, day[2])
+    log.remove_merged(spark)
+    assert list((tmp_path / "log/batches").glob("batch_id=*")) == []
+    assert stored() == [("a", day[0], 1, 5), ("a", day[0], 2, 7), ("b", day[1], 1, 2)]
+    assert [tuple(r) for r in log.current(spark, [day[1]]).collect()] == [("b", day[1], 1, 2)]
