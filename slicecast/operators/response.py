@@ -190,6 +190,7 @@ def fit_response_curves(log: DataFrame, start, end, hist_days: int = 7,
 
 
 ALPHA_GRID = [i / 4 for i in range(1, 17)]
+CPA_GRID = np.arange(1, 257) / 64
 
 
 def project_response(origins: DataFrame, curves: DataFrame, alphas=ALPHA_GRID) -> DataFrame:
@@ -216,21 +217,27 @@ def budget_alpha(remaining: Column, has_budget: Column, traffic: Column, a: Colu
             .when((cap == 0) | (q >= 1), F.lit(alpha_max)).otherwise(root))
 
 
-def cpa_alpha(cost_cum: Column, value_cum: Column, target: Column, traffic: Column,
-              steps: int = 256, step: float = 1 / 64, alpha_max: float = 4.0) -> Column:
+@F.pandas_udf(T.DoubleType())
+def _largest_affordable(cost_cum: pd.Series, value_cum: pd.Series, target: pd.Series, traffic: pd.Series, cost_a: pd.Series, cost_b: pd.Series,
+                        cost_c: pd.Series, value_a: pd.Series, value_b: pd.Series, value_c: pd.Series) -> pd.Series:
+    """The largest bid of the grid at which total cost keeps within ``target`` times total value; 0 if none does."""
+    rows = np.stack([x.to_numpy(dtype=np.float64, na_value=np.nan) for x in (cost_cum, value_cum, target, traffic, cost_a, cost_b, cost_c, value_a, value_b, value_c)])
+    best = np.zeros(rows.shape[1])
+    for start in range(0, len(best), 1024):  # so many rows by the whole grid stay within a few megabytes
+        spent, gained, per_value, left, *curves = rows[:, start:start + 1024, None]
+        cost, value = (left * a / (1 + np.exp(-(b * np.log(CPA_GRID) + c))) for a, b, c in (curves[:3], curves[3:]))
+        best[start:start + 1024] = np.where(spent + cost <= per_value * (gained + value), CPA_GRID, 0).max(axis=1)
+    return pd.Series(best)
+
+
+def cpa_alpha(cost_cum: Column, value_cum: Column, target: Column, traffic: Column, alpha_max: float = 4.0) -> Column:
     """Largest grid alpha keeping total cost within ``target`` times total value.
 
-    Evaluated per row with a higher-order function over the fixed grid, so no
-    row is multiplied.
+    The curves need not cross the limit only once, so every bid of the grid is
+    tried, for a batch of rows at a time.
     """
-    def ok(al):
-        cost = cost_cum + traffic * F.col("cost_a") / (1.0 + F.exp(-(F.col("cost_b") * F.log(al) + F.col("cost_c"))))
-        value = value_cum + traffic * F.col("value_a") / (1.0 + F.exp(-(F.col("value_b") * F.log(al) + F.col("value_c"))))
-        return cost <= target * value
-
-    best = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(0.0),
-                       lambda acc, j: F.when(ok(j * step), F.greatest(acc, j * step)).otherwise(acc))
-    return F.when(target.isNull(), F.lit(alpha_max)).otherwise(best)
+    curves = [F.col(f"{kind}_{p}") for kind in ("cost", "value") for p in "abc"]
+    return F.when(target.isNull(), F.lit(alpha_max)).otherwise(_largest_affordable(cost_cum, value_cum, target, traffic, *curves))
 
 
 def _curve_at(kind: str):

@@ -19,6 +19,8 @@ from slicecast.sources.traffic import newest_day, read_slice_totals
 
 KEY = ["task_id", "pt_d", "time_slice"]
 FULL_SPAN = ("2026-05-11", "2026-06-14")
+SKETCH_K = 1000  # of a quantile sketch: ranks are off by less than 0.3% in 99 of 100 cases
+MOST_COHORTS = 10_000  # whose means are broadcast
 
 
 def _dense(spark, data_dir, eval_start, eval_end) -> DataFrame:
@@ -136,16 +138,20 @@ def cold_start_rows(spark: SparkSession, data_dir: str, eval_start, eval_end) ->
 
     Tasks with history keep their own baseline. Others take the mean over their
     cohort's tasks with history at the same day and slice, else the mean over
-    all tasks with history, else 0. The cohort and global means are grouped
-    aggregates (partial-aggregated, one row per cohort, day and slice).
+    all tasks with history, else 0. One aggregation gives the means of every
+    cohort and of all tasks. They are broadcast where the task table has few
+    cohorts, so the rows themselves stay as they are partitioned.
     """
     df = _with_cohort(spark, data_dir, _dense(spark, data_dir, eval_start, eval_end))
-    own = df.where(F.col("hist_task_days") > 0)
-    cohort = own.groupBy("cohort", "pt_d", "time_slice").agg(F.avg("base_req_cnt").alias("_cb"))
-    glob = own.groupBy("pt_d", "time_slice").agg(F.avg("base_req_cnt").alias("_gb"))
     has_own = F.col("hist_task_days") > 0
-    out = (df.join(cohort, ["cohort", "pt_d", "time_slice"], "left")
-           .join(glob, ["pt_d", "time_slice"], "left"))
+    means = (df.where(has_own).groupingSets([["pt_d", "time_slice", "cohort"], ["pt_d", "time_slice"]], "pt_d", "time_slice", "cohort")
+             .agg(F.avg("base_req_cnt").alias("mean")))
+    by_slice = means.groupBy("pt_d", "time_slice").agg(
+        F.max(F.when(F.col("cohort").isNull(), F.col("mean"))).alias("_gb"),
+        F.map_from_entries(F.collect_list(F.when(F.col("cohort").isNotNull(), F.struct("cohort", "mean")))).alias("_cohorts"))
+    few = read_tasks(spark, data_dir).select(industry_cohort(F.col("industry"))).distinct().count() <= MOST_COHORTS
+    out = (df.join(F.broadcast(by_slice) if few else by_slice, ["pt_d", "time_slice"], "left")
+           .withColumn("_cb", F.element_at("_cohorts", F.col("cohort"))).drop("_cohorts"))
     src = (F.when(has_own, F.lit("own")).when(F.col("_cb").isNotNull(), F.lit("cohort"))
            .when(F.col("_gb").isNotNull(), F.lit("global")).otherwise(F.lit("none")))
     val = (F.when(has_own, F.col("base_req_cnt")).when(F.col("_cb").isNotNull(), F.col("_cb"))
@@ -245,32 +251,31 @@ def log_error_quantiles(spark: SparkSession, data_dir: str, eval_start=FULL_SPAN
 def band_table(errors: DataFrame, hist_days: int = 7, lo_q: float = 0.05, hi_q: float = 0.95) -> DataFrame:
     """Per (day, slice): the 5% and 95% quantiles of the previous days' log errors.
 
-    Each residual serves the next ``hist_days`` days at its slice; the fan-out is
-    bounded by ``hist_days`` and the quantiles come from mergeable sketches, so
-    no day-slice group is ever collected. The result has one row per day and
-    slice, bounded by the calendar, not by the data.
+    Each error is read once, into the quantile sketch of its own day and slice.
+    A band merges the sketches of the days before it. There are as many as the
+    calendar has days and slices, whatever the number of errors.
     """
-    served = (errors.select("pt_d", "time_slice", "log_err",
-                            F.explode(F.sequence(F.lit(1), F.lit(hist_days))).alias("_lag"))
+    sketches = (errors.groupBy("pt_d", "time_slice")
+                .agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("log_err", F.lit(SKETCH_K)).alias("sketch")))
+    served = (sketches.select("time_slice", "n", "sketch", "pt_d", F.explode(F.sequence(F.lit(1), F.lit(hist_days))).alias("_lag"))
               .withColumn("pt_d", F.date_add("pt_d", F.col("_lag"))))
-    return (served.groupBy("pt_d", "time_slice")
-            .agg(F.count(F.lit(1)).alias("n_resid"),
-                 F.percentile_approx("log_err", [lo_q, hi_q], 10000).alias("_q")))
+    merged = served.groupBy("pt_d", "time_slice").agg(F.sum("n").alias("n_resid"), F.kll_merge_agg_double("sketch", F.lit(SKETCH_K)).alias("sketch"))
+    return merged.select("pt_d", "time_slice", "n_resid",
+                         F.array(*[F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for q in (lo_q, hi_q)]).alias("_q"))
 
 
 def interval_rows(spark: SparkSession, data_dir: str, eval_start, eval_end,
                   min_resid: int = 20) -> DataFrame:
     """Origins of ``eval_start..eval_end`` with their band and actual remainder.
 
-    The band table is joined on (day, slice); it has at most one row per
-    calendar day and slice, and Spark broadcasts it when its measured size
-    allows.
+    The band table is broadcast: it has a row per calendar day and slice, so the
+    origins are not shuffled again.
     """
     start = as_date(eval_start)
     df = _dense(spark, data_dir, start - dt.timedelta(days=7), eval_end)
     bands = band_table(log_errors(df))
     origins = df.where((F.col("time_slice") <= 46) & (F.col("pt_d") >= F.lit(start)))
-    out = origins.join(bands, ["pt_d", "time_slice"], "left")
+    out = origins.join(F.broadcast(bands), ["pt_d", "time_slice"], "left")
     n = F.coalesce(F.col("n_resid"), F.lit(0).cast("bigint"))
     ok = n >= min_resid
     p1 = F.col("pred_win48") + 1.0

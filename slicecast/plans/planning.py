@@ -14,10 +14,10 @@ from slicecast.operators import bidgrid
 from slicecast.operators import response as resp
 from slicecast.operators.response import ALPHA_GRID
 from slicecast.plans.backtest import dense_forecast_rows
+from slicecast.plans.calendar import lifted_forecast, stored_lifts, with_cohort
 from slicecast.plans.forecast import band_table, log_errors
 from slicecast.plans.models import SPAN, origin_features
 from slicecast.plans.response import chosen_alpha, pacing_inputs
-from slicecast.functions.exprs import corrected_forecast
 from slicecast.sources.bid_log import read_bid_log
 from slicecast.sources.reference import read_tasks
 from slicecast.sources.traffic import day_span
@@ -143,7 +143,8 @@ def forecast_bundle(spark: SparkSession, data_dir: str, eval_start="2026-06-06",
     """One answer per task, day, origin and candidate bid multiplier.
 
     * ``natural_remain``: the corrected forecast of the day's remaining
-      requests, which do not depend on the bid;
+      requests, which do not depend on the bid. On holidays and promotions the
+      baseline is lifted by what earlier ones did;
     * ``achieved_remain``: the requests won at that bid, natural remaining
       times the fitted win-rate curve;
     * ``next_req``: the next slice's requests, its baseline scaled by how the
@@ -164,24 +165,21 @@ def forecast_bundle(spark: SparkSession, data_dir: str, eval_start="2026-06-06",
     dense = dense_forecast_rows(spark, data_dir, ForecastParams(
         eval_start=start - dt.timedelta(days=hist_days), eval_end=end))
     bands = band_table(log_errors(dense), hist_days)
-    day = Window.partitionBy("task_id", "pt_d").orderBy("time_slice")
-    origins = (dense.where((F.col("time_slice") <= 46) & (F.col("pt_d") >= F.lit(start)))
-               .withColumn("_base_next", F.lead("base_req_cnt", 1).over(day))
-               .select(*KEY, F.col("pred_win48").alias("natural_remain"),
-                       corrected_forecast("_base_next", "obs_win12", "base_win12").alias("next_req")))
+    tasks = read_tasks(spark, data_dir)
+    origins = (lifted_forecast(with_cohort(dense.where(F.col("pt_d") >= F.lit(start)), tasks), stored_lifts(spark, data_dir, end)[1])
+               .where("time_slice <= 46").select(*KEY, F.col("lifted_remain").alias("natural_remain"), F.col("lifted_next").alias("next_req")))
     log = read_bid_log(spark, data_dir, start - dt.timedelta(days=hist_days), end)
     curves = resp.fit_response_curves(log.where(F.col("pt_d") < F.lit(end)), start, end,
                                       hist_days, kinds=("win", "cost", "value"))
     cum = Window.partitionBy("task_id", "pt_d").orderBy("time_slice").rowsBetween(Window.unboundedPreceding, 0)
     spent = (bidgrid.bid_grid(log.where(F.col("pt_d") >= F.lit(start)))
              .select(*KEY, F.sum("cost").over(cum).alias("cost_cum")))
-    tasks = read_tasks(spark, data_dir).select("task_id", "budget")
     n = F.coalesce(F.col("n_resid"), F.lit(0).cast("bigint"))
     ok = n >= min_resid
     p1 = F.col("natural_remain") + 1.0
     df = (origins.join(curves, ["task_id", "pt_d"], "left")
-          .join(bands, ["pt_d", "time_slice"], "left")
-          .join(spent, KEY, "left").join(tasks, "task_id", "left")
+          .join(F.broadcast(bands), ["pt_d", "time_slice"], "left")
+          .join(spent, KEY, "left").join(tasks.select("task_id", "budget"), "task_id", "left")
           .fillna(0.0, ["cost_cum"])
           .withColumns({"remain_lo": F.when(ok, F.greatest(F.lit(0.0), p1 * F.exp(F.col("_q")[0]) - 1.0)),
                         "remain_hi": F.when(ok, p1 * F.exp(F.col("_q")[1]) - 1.0)})
