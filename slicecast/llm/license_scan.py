@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from slicecast.llm.tables import read
 
-MOST_BETWEEN = 2  # unknown sentences that may stand between two of a rule
+MOST_BETWEEN = 3  # unknown sentences that may stand between two of a rule
 RESERVED = "LicenseRef-all-rights-reserved"
 
 # Sentences of common licences and notices; letter case and punctuation don't count.
@@ -51,6 +51,20 @@ SENTENCES = {
     "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc-by-nc-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     "reserved": "All rights reserved.",
+    "apache-terms": "\"License\" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.",
+    "gpl2-text": "By contrast, the GNU General Public License is intended to guarantee your freedom to share and change free software--to make sure the software is free for all its users.",
+    "gpl3-text": "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+    "agpl3-text": "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed to ensure cooperation with the community in the case of network server software.",
+    "lgpl3-text": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below.",
+    "mpl2-terms": "\"Contributor\" means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software.",
+    "unlicense-release": "This is free and unencumbered software released into the public domain.",
+    "unlicense-grant": "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+}
+
+# Sentences that name somebody, by how they end after the name.
+ENDINGS = {
+    "bsd-names": ["nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+                  "may not be used to endorse or promote products derived from this software without specific prior written permission"],
 }
 
 # Ordered sentences that tell a licence, by its SPDX identifier; the longest rule that fits wins.
@@ -64,6 +78,8 @@ RULES = [
     ("MPL-2.0", ("mpl2-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-declared",)), ("CC-BY-NC-4.0", ("cc-by-nc-work",)), ("CC-BY-4.0", ("cc-by-declared",)), ("CC-BY-4.0", ("cc-by-work",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-declared",)),
+    ("Apache-2.0", ("apache-terms",)), ("GPL-2.0-only", ("gpl2-text",)), ("GPL-3.0-only", ("gpl3-text",)), ("AGPL-3.0-only", ("agpl3-text",)),
+    ("LGPL-3.0-only", ("lgpl3-text",)), ("MPL-2.0", ("mpl2-terms",)), ("Unlicense", ("unlicense-release", "unlicense-grant")), ("Unlicense", ("unlicense-release",)),
     ("Apache-2.0", ("apache-named",)), (RESERVED, ("reserved",)),
 ]
 
@@ -145,20 +161,27 @@ def _rules_by_first() -> dict[str, list[tuple[str, tuple[str, ...]]]]:
 
 
 _KNOWN = _known_clauses()
+_BY_ENDING = [(ending, _clauses(name)) for name, endings in ENDINGS.items() for ending in endings]
 _FIRST_WORDS = tuple({k.split(" ", 1)[0] for k in _KNOWN})
 _HINT = re.compile(r"\b(?:" + "|".join(_FIRST_WORDS) + r")\b", re.IGNORECASE)
 _BY_FIRST = _rules_by_first()
 
 
+def _lookup(sentence: str) -> tuple[str, ...] | None:
+    """The known clauses that a sentence consists of."""
+    words = normalised(sentence)
+    return _KNOWN.get(words) or next((clauses for ending, clauses in _BY_ENDING if words.endswith(ending)), None)
+
+
 def find_licences(text: str) -> list[tuple[str, int, int]]:
     """Licences of one text in order, each with its first and last sentence, counted from 0."""
     if not _HINT.search(text):
         return []
     found, number = [], 0
     for sentence in _SENTENCE_END.split(text):
-        parts = [_KNOWN.get(normalised(sentence))]
+        parts = [_lookup(sentence)]
         if parts == [None] and "\n" in sentence:  # lines that no full stop parts from their neighbours
-            parts = [_KNOWN.get(normalised(line)) for line in sentence.split("\n")]
+            parts = [_lookup(line) for line in sentence.split("\n")]
         for clauses in parts:
             found.extend((number, clause) for clause in clauses or ())
             number += 1

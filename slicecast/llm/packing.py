@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,8 +43,12 @@ class ByteEncoder:
     """Ids of whole texts, as little-endian unsigned 32-bit integers, by the vocabulary of a byte-level BPE file.
 
     The file's ids are in order of its merges, so tiktoken can use them as ranks.
+    Its split pattern fails on very long runs of white space, so the tokenizers
+    library, which reads the same file, encodes texts that hold one.
     """
 
+    LONG_RUN = 100_000
+
     def __init__(self, path: str) -> None:
         from tiktoken import Encoding
         with open(path, encoding="utf-8") as f:
@@ -52,9 +57,18 @@ class ByteEncoder:
         ranks = {bytes(map(byte.__getitem__, token)): i for token, i in spec["model"]["vocab"].items()}
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut = special_splitter(self.specials)
+        self.long_run = re.compile(rf"\s{{{self.LONG_RUN}}}").search
+        self.path, self.library = path, None
         self.ids = Encoding("byte_bpe", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def encode(self, text: str) -> bytes:
+        if len(text) >= self.LONG_RUN and self.long_run(text):
+            if self.library is None:
+                from tokenizers import Tokenizer
+                self.library = Tokenizer.from_file(self.path)
+                self.library.no_truncation()
+                self.library.no_padding()
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         parts = self.cut(text) if any(s in text for s in self.specials) else [(text, None)]
         return b"".join(np.array(self.ids(part) if i is None else [i], dtype="<u4").tobytes() for part, i in parts)
 

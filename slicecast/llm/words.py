@@ -1,8 +1,10 @@
 """Word and shingle hashes of many texts at once, as numpy work inside Spark tasks.
 
-A word is a longest run of bytes other than ASCII white space. Its hash depends
-only on its bytes. All hashes are 64 bits wide, so two different words or
-shingles that meet in one comparison agree with a chance of about 2**-58.
+A word is a longest run of bytes other than ASCII white space. Its hash is a sum
+over its bytes, each with a random factor of its place in the word, so it
+depends only on the word's bytes, and no pattern of letters makes two words
+agree. All hashes are 64 bits wide: two different words or shingles that meet in
+one comparison agree with a chance of about 2**-58.
 """
 
 from __future__ import annotations
@@ -21,32 +23,31 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BYTE_VALUE = np.random.default_rng(20240607).integers(1, 2**64 - 1, 256, dtype=np.uint64)
 _BYTE_VALUE_FOLDED = _BYTE_VALUE[_LOWER]
-_STEP = 0x9E3779B97F4A7C15
-_STEP_INVERSE = pow(_STEP, -1, 2**64)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_FACTOR_BLOCK = 4096
 
 
-class _Powers:
-    """Powers of the hash's multiplier and of its inverse, as long as the longest chunk so far."""
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread every input bit over all 64 bits."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, dtype=np.uint64)
 
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, CHUNK_BYTES * 2)
-            self.up, self.down = (np.cumprod(np.r_[np.uint64(1), np.full(size - 1, step, dtype=np.uint64)])
-                                  for step in (_STEP, _STEP_INVERSE))
-        return self.up, self.down
+class _Factors:
+    """A random odd factor for each place in a word, for as many places as the longest word so far has."""
 
+    def __init__(self) -> None:
+        self.known = np.zeros(0, dtype=np.uint64)
 
-_POWERS = _Powers()
+    def upto(self, n: int) -> np.ndarray:
+        if len(self.known) < n:
+            places = np.arange(1, max(n, 2 * len(self.known), _FACTOR_BLOCK) + 1, dtype=np.uint64)
+            self.known = mix(places * _STEP) | np.uint64(1)
+        return self.known
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread every input bit over all 64 bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+_FACTORS = _Factors()
 
 
 @dataclass
@@ -98,23 +99,33 @@ def split_words(column: pa.Array, fold_case: bool = False) -> Iterator[Words]:
         opens[edges] = inside[1:-1][edges]
         closes[edges - 1] = inside[1:-1][edges - 1]
         start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        up, down = _POWERS.upto(len(chunk) + 1)
+        place = np.arange(len(chunk))
+        place -= np.maximum.accumulate(np.where(opens, place, 0))
+        place[~inside[1:-1]] = 0
         sums = np.zeros(len(chunk) + 1, dtype=np.uint64)
-        np.cumsum(value[chunk] * up[:len(chunk)], out=sums[1:])
-        hashes = mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+        np.cumsum(value[chunk] * _FACTORS.upto(int((end - start).max(initial=0)))[place], out=sums[1:])
+        hashes = mix((sums[end] - sums[start]) ^ ((end - start).astype(np.uint64) * _STEP))
         yield Words(row, chunk, own, np.searchsorted(start, own), start, end, hashes)
         row = stop
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of ``length`` consecutive words, one per word it can begin with."""
-    if len(words) < length:
-        return np.zeros(0, dtype=np.uint64)
-    up, down = _POWERS.upto(len(words) + 1)
-    sums = np.zeros(len(words) + 1, dtype=np.uint64)
-    np.cumsum(words * up[:len(words)], out=sums[1:])
+    """Hash of every run of ``length`` consecutive words, one per word it can begin with.
+
+    Runs are put together from shorter ones whose lengths are powers of two.
+    """
     n = len(words) - length + 1
-    return mix((sums[length:] - sums[:n]) * down[:n])
+    if n < 1:
+        return np.zeros(0, dtype=np.uint64)
+    runs, have, hashes, done = words, 1, np.zeros(n, dtype=np.uint64), 0
+    while True:
+        if length & have:
+            hashes = mix(hashes * _STEP + runs[done:done + n])
+            done += have
+        if done == length:
+            return hashes
+        runs = mix(runs[:-have] * _STEP + runs[have:])
+        have *= 2
 
 
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:

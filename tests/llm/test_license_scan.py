@@ -27,6 +27,23 @@ def test_gnu_notices_are_told_by_licence_and_version():
     assert [x[0] for x in find_licences("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.")] == ["GPL-2.0-only"]
 
 
+def test_names_are_filled_in():
+    start = " ".join(SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+    for owner in ("Neither the name of Example Inc. nor the names of its contributors may", "Neither the name of the University of Example nor the\n * names of its contributors may",
+                  "The name of the author may not", "Neither the name of Example, Ltd. & Co. nor the names of its contributors may"):
+        text = f"Copyright (c) 2020, Example Inc. All rights reserved.\n\n{start}\n\n3. {owner} be used to endorse or promote products derived from this software without specific prior written permission."
+        assert [x[0] for x in find_licences(text)] == ["BSD-3-Clause"], owner
+
+
+def test_opening_lines_of_whole_licences():
+    for licence, text in {
+        "Apache-2.0": "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\nTERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n\n1. Definitions.\n\n\"License\" shall mean the terms and conditions for use, reproduction,\nand distribution as defined by Sections 1 through 9 of this document.\n",
+        "GPL-3.0-only": "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nPreamble\n\n  The GNU General Public License is a free, copyleft license for\nsoftware and other kinds of works.\n",
+        "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish, use, compile, sell, or\ndistribute this software, either in source code form or as a compiled\nbinary, for any purpose, commercial or non-commercial, and by any\nmeans.\n",
+    }.items():
+        assert [x[0] for x in find_licences(text)] == [licence]
+
+
 def test_commercial_use(spark):
     texts = {
         "No licence at all.": ([], None), "": ([], None), "All rights reserved.": ([RESERVED], False), "Copyright 2020 A. Writer. All rights reserved.\n\n" + SENTENCES["mit-grant"]: (["MIT"], True),

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from test_words import doubled
 
 from slicecast.llm import ngram_join
 from slicecast.llm.components import components
@@ -83,3 +84,9 @@ def test_components(spark):
     nodes = {n for p in pairs for n in p}
     got = {x.node: x.component_id for x in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert got == smallest(nodes, pairs)
+
+
+def test_patterned_words_are_not_taken_for_equal(spark):
+    texts = doubled("ab", 11)
+    docs = spark.createDataFrame(list(enumerate([*texts, *texts])), "doc_id long, text string")
+    assert {x.doc_id: x.component_id for x in ngram_join.similar_groups(docs).collect()} == {0: 0, 1: 1, 2: 0, 3: 1}

@@ -23,6 +23,13 @@ def test_ids_equal_the_library():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_very_long_runs():
+    encoder, library = ByteEncoder(PATH), Tokenizer.from_file(PATH)
+    for run in (" ", "\n", "\t ", "a", "-"):
+        text = "Before it" + run * 1_000_000 + "<|endoftext|> after it"
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(run)
+
+
 @pytest.mark.parametrize("mean", [60, 400, 1500])
 def test_sequences(spark, mean):
     r = random.Random(mean)

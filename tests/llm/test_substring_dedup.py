@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from test_words import doubled
 
 from slicecast.llm.substring_dedup import remove_repeats
 
@@ -46,3 +47,10 @@ def test_rows_without_id_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (2, text)], "doc_id long, text string")
     assert sorted((x.doc_id or 0, x.n_removed) for x in remove_repeats(docs).collect()) == [(0, 0), (1, 0), (1, 0), (2, 60)]
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_patterned_words_are_not_taken_for_equal(spark):
+    rows = [(i, " ".join([f"w{k}" for k in range(30)] + [word] + [f"v{k}" for k in range(30)])) for i, word in enumerate(doubled("ab", 11))]
+    rows.append((2, rows[1][1]))
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: x.n_removed for x in got} == {0: 0, 1: 0, 2: 61}

@@ -23,6 +23,23 @@ def test_equal_words_have_equal_hashes():
     assert len(set(names.values())) == len(names)
 
 
+def doubled(letters, times):
+    """Two words of two letters each that fool any polynomial hash modulo a power of two."""
+    a, b = letters
+    for _ in range(times):
+        a, b = a + b, b + a
+    return a, b
+
+
+def test_patterned_words_and_runs_differ():
+    for times in range(1, 14):
+        a, b = doubled("ab", times)
+        assert hashed([a])[0] != hashed([b])[0]
+        one, other = hashed([" ".join(a), " ".join(b)])
+        assert words.run_hashes(one, len(a)) != words.run_hashes(other, len(b))
+    assert len(np.unique(np.concatenate(hashed([c * n for c in "ab" for n in range(1, 3000)])))) == 2 * 2999
+
+
 def test_slices_and_case():
     column = pa.array(TEXTS, pa.string())[9:]
     assert (next(words.split_words(column, fold_case=True)).of(0) == hashed(["the cat"])[0]).all()
