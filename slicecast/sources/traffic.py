@@ -94,18 +94,17 @@ def read_slice_totals(spark: SparkSession, data_dir: str, start=None, end=None)
 def outermost_day(raw: DataFrame, newest: bool = True):
     """The last (or first) day with a valid row in ``raw``, None if there is none.
 
-    Day keys sort like the days they name. So the search takes the outermost key,
-    reading that column alone, and looks for one valid row of its day. Only where
-    there is none, it goes on with the next key. Nothing is shuffled but one row a task.
+    Day keys sort like the days they name. So the search takes the outermost key of eight
+    letters, reading that column alone, and looks for one valid row of its day. Only where there
+    is none, it goes on among the keys that name a day. Nothing is shuffled but one row a task.
     """
-    keys = raw.where(parse_day_key(F.col("pt_d")).isNotNull())
     outermost, inside = (F.max, Column.__lt__) if newest else (F.min, Column.__gt__)
-    left = keys
+    left = raw.where(F.length("pt_d") == 8)
     while key := left.agg(outermost("pt_d")).first()[0]:
         valid = with_reason(raw.where(F.col("pt_d") == key)).where(F.col("reason").isNull()).select("day").first()
         if valid:
             return valid.day
-        left = keys.where(inside(F.col("pt_d"), key))
+        left = raw.where(inside(F.col("pt_d"), key) & parse_day_key(F.col("pt_d")).isNotNull())
     return None
 
 
