@@ -37,7 +37,8 @@ SHINGLE_WORDS = 5
 MIN_SHARED = 75
 SKETCH = 64
 SKETCH_OVERLAP = 20  # P(Binomial(64, 0.75) < 20) < 1e-12
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 250_000
+PROBED_LISTS = 16  # long lists probed at a time; sets that can't reach the needed overlap any more are dropped in between
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,6 +82,7 @@ class _Lists:
         self.sets, self.owner = sets, owner[order]
         self.keys, start = np.unique(keys[order], return_index=True)
         self.start = np.r_[start, len(keys)]
+        self.entries = np.repeat(np.arange(len(self.keys)), np.diff(self.start)) * len(sets) + self.owner  # list and set as one sorted number
 
     def search(self, query: np.ndarray, skip: np.ndarray) -> Iterator[tuple[int, int]]:
         """Numbers of the sets that share enough with ``query``, with the shingles shared; none that ``skip`` marks."""
@@ -92,15 +94,20 @@ class _Lists:
         at = at[np.argsort(self.start[at + 1] - self.start[at], kind="stable")]
         longest = int(self.start[at[-1] + 1] - self.start[at[-1]])
         n_long = min(need - 1, int(need / (0.01 * math.log2(longest + 1) + 1)))
-        short, long = at[:len(at) - n_long], self.keys[at[len(at) - n_long:]]
+        short, long = at[:len(at) - n_long], at[len(at) - n_long:]
         lists = (self.owner[self.start[i]:self.start[i + 1]] for i in short.tolist())
         merged = heapq.merge(*(own.tolist() for x in lists if len(own := x[~skip[x]])))
-        for number, hits in groupby(merged):
-            count = sum(1 for _ in hits)
-            if count >= need - n_long:
-                own = self.sets[number]
-                found = np.minimum(np.searchsorted(own, long), len(own) - 1)
-                yield number, count + int((own[found] == long).sum())
+        found = [(number, count) for number, hits in groupby(merged) if (count := sum(1 for _ in hits)) >= need - n_long]
+        numbers, counts = np.array(found, dtype=np.int64).reshape(-1, 2).T
+        for done in range(0, n_long, PROBED_LISTS):
+            if not len(numbers):
+                return
+            entries = long[done:done + PROBED_LISTS] * len(self.sets) + numbers[:, None]
+            place = np.minimum(np.searchsorted(self.entries, entries), len(self.entries) - 1)
+            counts = counts + (self.entries[place] == entries).sum(axis=1)
+            hopeful = counts >= need - max(0, n_long - done - PROBED_LISTS)
+            numbers, counts = numbers[hopeful], counts[hopeful]
+        yield from zip(numbers.tolist(), counts.tolist(), strict=True)
 
 
 def _search_blocks(key: tuple, table: pa.Table) -> pa.Table:
