@@ -7,16 +7,18 @@ task and day by traffic-weighted least squares on the task's seven earlier days.
 
 The fit only needs, per distinct alpha, the weight sum and the weighted first
 and second moments of y, so Spark reduces the log to those sums per task, day
-and alpha, re-sums them over each target day's look-back, and a vectorized
-numpy fit runs per task-day on a handful of rows (one per distinct alpha).
+and alpha, re-sums them over each target day's look-back and collects them to
+one row per task-day. A numpy fit then runs on many task-days at a time.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,88 +26,125 @@ from pyspark.sql import types as T
 
 from slicecast.functions import curve_value
 
-# The per-group fit ships to Python workers by value, so executors need numpy
-# and pandas but not this package.
+# The fit ships to Python workers by value, so executors need numpy, pandas and
+# Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 B_RANGE = (0.05, 8.0)
 C_RANGE = (-8.0, 8.0)
 
 
-def _sigmoid(z):
-    return 0.5 * (1.0 + np.tanh(0.5 * z))
+LOWEST, HIGHEST = np.array([B_RANGE, C_RANGE]).T
+FIT_BATCH = 128  # curves fitted together; their arrays stay within a few megabytes
 
 
-def _profile(x, w, wy, b, c):
-    """Best ``a >= 0`` for each (b, c) and the weighted error part that depends on it.
-
-    ``x`` are log-alphas, ``w`` weight sums and ``wy`` weighted y sums per
-    distinct alpha; b and c broadcast. Returns (a, err) with
-    ``err = sum w f^2 - 2 sum f wy`` (the rest of the error is constant).
-    """
-    s = _sigmoid(b[..., None] * x + c[..., None])
-    num = (s * wy).sum(-1)
-    den = (s * s * w).sum(-1)
-    a = np.where(den > 0, np.maximum(num / np.where(den > 0, den, 1.0), 0.0), 0.0)
-    return a, a * a * den - 2.0 * a * num
+def _sigmoid(z):
+    return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
-_OFFSETS = np.linspace(-1.0, 1.0, 9)
-_MOVES_B = np.array([-1.0, 1.0, 0.0, 0.0, -1.0, -1.0, 1.0, 1.0])
-_MOVES_C = np.array([0.0, 0.0, -1.0, 1.0, -1.0, 1.0, -1.0, 1.0])
+def _explained(x, w, wy, cells: int) -> np.ndarray:
+    """The error that the best ``a >= 0`` removes at each (b, c) of a grid, for each row of ``wy``."""
+    bs, cs = (np.exp(-v).astype(np.float32) for v in (np.outer(np.linspace(*B_RANGE, cells), x), np.linspace(*C_RANGE, cells)))
+    s = (1 / (1 + bs[:, None, :] * cs[None, :, None])).reshape(-1, len(x))
+    num = np.maximum(s @ wy.T.astype(np.float32), 0)
+    den = (np.square(s) @ w.astype(np.float32))[:, None]
+    return np.divide(num ** 2, den, out=np.zeros_like(num), where=den > 0).T.reshape(-1, cells, cells)
 
 
-def fit_curve(x: np.ndarray, w: np.ndarray, wy: np.ndarray, ss: float,
-              starts: int = 6, max_levels: int = 60):
-    """Fit (a, b, c) in the box; a is in closed form for every (b, c).
+def _starts(x, w, wy) -> tuple[np.ndarray, np.ndarray]:
+    """Where to start: every (b, c) of a coarse grid that explains more than its neighbours, with its row of ``wy``.
 
-    ``ss`` is the constant part of the error, sum of w * y^2. The best cells of
-    a coarse 81 x 81 grid over (b, c) are refined together by zooming: each
-    level evaluates a 9 x 9 stencil around every start in one vectorized step,
-    moves to its best point and shrinks the stencil only when that point is not
-    on an open edge, so a start can travel along a valley. The winner is then
-    polished by an expanding pattern search to 1e-12.
+    Few alphas leave room for narrow minima, so their grid is finer.
     """
-    bs = np.linspace(*B_RANGE, 81)
-    cs = np.linspace(*C_RANGE, 81)
-    bb, cc = np.meshgrid(bs, cs, indexing="ij")
-    _, err = _profile(x, w, wy, bb, cc)
-    flat = np.argsort(err, axis=None)[:starts]
-    b0, c0 = bb.ravel()[flat], cc.ravel()[flat]
-    k = len(flat)
-    hb = np.full(k, bs[1] - bs[0])
-    hc = np.full(k, cs[1] - cs[0])
-    rows = np.arange(k)
-    for _ in range(max_levels):
-        big_b = np.clip(b0[:, None, None] + hb[:, None, None] * _OFFSETS[None, :, None], *B_RANGE)
-        big_c = np.clip(c0[:, None, None] + hc[:, None, None] * _OFFSETS[None, None, :], *C_RANGE)
-        big_b, big_c = np.broadcast_arrays(big_b, big_c)
-        _, e = _profile(x, w, wy, big_b, big_c)
-        i, j = np.unravel_index(e.reshape(k, -1).argmin(1), (9, 9))
-        b0, c0 = big_b[rows, i, j], big_c[rows, i, j]
-        open_b = ((i == 0) & (b0 > B_RANGE[0])) | ((i == 8) & (b0 < B_RANGE[1]))
-        open_c = ((j == 0) & (c0 > C_RANGE[0])) | ((j == 8) & (c0 < C_RANGE[1]))
-        settled = ~(open_b | open_c)
-        hb = np.where(settled, hb / 4, hb)
-        hc = np.where(settled, hc / 4, hc)
-        if np.all(np.maximum(hb, hc) < 1e-7):
+    cells = 81 if len(x) <= 16 else 41
+    gain = _explained(x, w, wy, cells)
+    around = np.pad(gain, ((0, 0), (1, 1), (1, 1)))
+    peak = gain > 0
+    for i, j in np.ndindex(3, 3):
+        if (i, j) != (1, 1):  # of equal neighbours the last one counts, so that a plateau gives few starts
+            peak &= (np.greater_equal if (i, j) < (1, 1) else np.greater)(gain, around[:, i:i + cells, j:j + cells])
+    row, i, j = np.nonzero(peak)
+    return row, np.stack([np.linspace(*B_RANGE, cells)[i], np.linspace(*C_RANGE, cells)[j]], axis=1)
+
+
+def _slopes(at, x, w, wy):
+    """Per curve at its (b, c), with the best ``a >= 0``: the error that depends on them, its gradient and second derivatives, and a."""
+    s = 1 / (1 + np.exp(-(at[:, :1] * x + at[:, 1:])))
+    ws = w * s
+    num, den = (s * wy).sum(1), (s * ws).sum(1)
+    den = np.where(den > 0, den, 1.0)
+    a = np.maximum(num / den, 0.0)
+    d = s * (1 - s)
+    short = (wy - a[:, None] * ws) * d
+    bend = short * (1 - 2 * s) - a[:, None] * w * d * d
+    by_b, by_c = (short * x).sum(1), short.sum(1)
+    a_b, a_c = (by_b - a * (ws * d * x).sum(1)) / den, (by_c - a * (ws * d).sum(1)) / den
+    second = [-2 * (a * (bend * m).sum(1) + den * n) for m, n in ((x * x, a_b * a_b), (x, a_b * a_c), (1.0, a_c * a_c))]
+    return -a * num, -2 * a[:, None] * np.stack([by_b, by_c], axis=1), np.stack(second, axis=1), a
+
+
+def _descend(at, x, w, wy, most: int = 100):
+    """Damped Newton steps within the box from each (b, c); returns the error, b, c and a reached by each."""
+    at = at.copy()
+    err, grad, second, a = _slopes(at, x, w, wy)
+    damp = np.full(len(at), 1e-3)
+    on = np.arange(len(at))
+    for _ in range(most):
+        if not len(on):
             break
-    _, e = _profile(x, w, wy, b0, c0)
-    m = int(np.argmin(e))
-    b, c, e = float(b0[m]), float(c0[m]), float(e[m])
-    step_b, step_c = 4 * hb[m], 4 * hc[m]
-    while step_b > 1e-12 or step_c > 1e-12:
-        cand_b = np.clip(b + step_b * _MOVES_B, *B_RANGE)
-        cand_c = np.clip(c + step_c * _MOVES_C, *C_RANGE)
-        _, ce = _profile(x, w, wy, cand_b, cand_c)
-        n = int(np.argmin(ce))
-        if ce[n] < e - 1e-15 * max(1.0, abs(e)):
-            b, c, e = float(cand_b[n]), float(cand_c[n]), float(ce[n])
-            step_b, step_c = step_b * 2, step_c * 2
-        else:
-            step_b, step_c = step_b / 2, step_c / 2
-    a, _ = _profile(x, w, wy, np.array(b), np.array(c))
-    return float(a), b, c
+        held = ((at[on] <= LOWEST) & (grad[on] > 0)) | ((at[on] >= HIGHEST) & (grad[on] < 0))
+        g = np.where(held, 0.0, grad[on])
+        bb, cc = np.where(held, 1.0, second[on][:, [0, 2]]).T
+        bc = np.where(held.any(1), 0.0, second[on, 1])
+        # Enough is added to the diagonal for the step to lead downhill.
+        mid, gap = (bb + cc) / 2, np.hypot((bb - cc) / 2, bc)
+        more = np.maximum(0.0, gap - mid) + damp[on] * (np.abs(mid) + gap)
+        bb, cc = bb + more, cc + more
+        det = np.maximum(bb * cc - bc * bc, 1e-300)
+        step = np.stack([bc * g[:, 1] - cc * g[:, 0], bc * g[:, 0] - bb * g[:, 1]], axis=1) / det[:, None]
+        to = np.clip(at[on] + step, LOWEST, HIGHEST)
+        moved = np.abs(to - at[on]).max(1)
+        found = _slopes(to, x[on], w[on], wy[on])
+        better = found[0] <= err[on] + 1e-15 * np.abs(err[on])
+        for old, new in zip((at, err, grad, second, a), (to, *found)):
+            old[on[better]] = new[better]
+        damp[on] *= np.where(better, 0.1, 10.0)
+        on = on[moved > 1e-7]  # the steps shrink so fast that the next one would be far below
+    return err, at, a
+
+
+def fit_curves(points: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Fit (a, b, c) in the box for many sets of points at once.
+
+    Each set has its log-alphas, their weight sums and, in one row per curve to
+    fit, their weighted y sums; all sets have as many curves. For every (b, c)
+    the best ``a >= 0`` has a closed form. The search over (b, c) starts from
+    each local minimum of a coarse grid, and the lowest end counts. Returns an
+    array by set, curve and parameter.
+    """
+    kinds = len(points[0][2])
+    x, w = np.zeros((2, len(points), max(len(p[0]) for p in points)))
+    wy = np.zeros((len(points), kinds, x.shape[1]))
+    for i, p in enumerate(points):
+        for padded, given in zip((x[i], w[i], wy[i]), p):
+            padded[..., :len(p[0])] = given
+    out = np.zeros((len(points), kinds, 3))
+    out[..., 1:] = LOWEST  # where no curve above 0 explains anything
+    out[np.isnan(wy + x[:, None]).any(-1), 0] = np.nan
+    with np.errstate(over="ignore", invalid="ignore"):
+        begun = [_starts(*p) for p in points]
+        of = np.repeat(np.arange(len(points)), [len(kind) for kind, _ in begun])
+        kind = np.concatenate([k for k, _ in begun])
+        err, at, a = _descend(np.concatenate([b for _, b in begun]), x[of], w[of], wy[of, kind])
+    last = np.argsort(-err, kind="stable")  # the lowest error is written last
+    for i in last:
+        out[of[i], kind[i]] = a[i], *at[i]
+    return out
+
+
+def fit_curve(x: np.ndarray, w: np.ndarray, wy: np.ndarray, ss: float = 0.0):
+    """Fit one (a, b, c); ``ss``, the sum of w * y^2, is a constant part of the error and moves no minimum."""
+    return tuple(fit_curves([(x, w, wy[None])])[0, 0].tolist())
 
 
 def curve_sse(x, n_w, wy, wyy, a, b, c) -> float:
@@ -132,19 +171,26 @@ FIT_SCHEMA = fit_schema()
 def _fitter(kinds):
     names = [f.name for f in fit_schema(kinds).fields]
 
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.log(pdf["alpha"].to_numpy(float))
-        w = pdf["w"].to_numpy(float)
-        out = {"task_id": [pdf["task_id"].iloc[0]], "pt_d": [pdf["pt_d"].iloc[0]],
-               "fit_rows": [int(pdf["n"].sum())]}
-        for kind in kinds:
-            wy, wyy = pdf[f"wy_{kind}"].to_numpy(float), pdf[f"wyy_{kind}"].to_numpy(float)
-            a, b, c = fit_curve(x, w, wy, float(wyy.sum()))
-            out[f"{kind}_a"], out[f"{kind}_b"], out[f"{kind}_c"] = [a], [b], [c]
-            out[f"{kind}_wsse"] = [max(curve_sse(x, w, wy, wyy, a, b, c), 0.0)]
-        return pd.DataFrame(out)[names]
-
-    return fit_group
+    def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = batch.column("points")
+            sizes = points.value_lengths().to_numpy()
+            ends = np.cumsum(sizes)
+            values = points.flatten()
+            alpha, w, *sums = (values.field(i).to_numpy(zero_copy_only=False) for i in range(values.type.num_fields))
+            x, sums = np.minimum(np.log(alpha), 1e3), np.stack(sums)
+            found = np.empty((batch.num_rows, len(kinds), 4))
+            order = np.argsort(sizes, kind="stable")  # sets of like size are padded little
+            for rows in (order[i:i + FIT_BATCH] for i in range(0, len(order), FIT_BATCH)):
+                at = [slice(ends[r] - sizes[r], ends[r]) for r in rows]
+                found[rows, :, :3] = fit_curves([(x[s], w[s], sums[:len(kinds), s]) for s in at])
+                for r, s in zip(rows, at):
+                    for k in range(len(kinds)):
+                        found[r, k, 3] = np.maximum(curve_sse(x[s], w[s], sums[k, s], sums[len(kinds) + k, s], *found[r, k, :3]), 0.0)
+            columns = [*found[:, :, :3].reshape(len(found), -1).T, *found[:, :, 3].T]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names[:3]), *(pa.array(c, from_pandas=True) for c in columns)], names)
+
+    return fit_batches
 
 
 # Per-request measures a curve can be fitted to: the logged column summed
@@ -175,18 +221,16 @@ def fit_response_curves(log: DataFrame, start, end, hist_days: int = 7,
               .where(F.col("pt_d").between(F.lit(start), F.lit(end))))
     # The fits are compute-heavy but their input is tiny in bytes, so adaptive
     # execution would coalesce them into one task; an explicit hash partitioning
-    # on the group key keeps them spread, and the look-back sums, the
-    # eligibility window and the grouped apply all reuse it.
+    # on the group key keeps them spread, and both groupings reuse it.
     parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    day = Window.partitionBy("task_id", "pt_d")
-    moments = ["n", "w", *[f"{p}_{k}" for k in kinds for p in ("wy", "wyy")]]
+    sums = [f"{p}_{k}" for p in ("wy", "wyy") for k in kinds]
     eligible = (served.repartition(parts, "task_id", "pt_d")
                 .groupBy("task_id", "pt_d", "alpha")
-                .agg(*[F.sum(c).alias(c) for c in moments])
-                .withColumns({"_rows": F.sum("n").over(day), "_alphas": F.count(F.lit(1)).over(day)})
-                .where((F.col("_rows") >= min_rows) & (F.col("_alphas") >= min_alphas))
-                .drop("_rows", "_alphas"))
-    return eligible.groupBy("task_id", "pt_d").applyInPandas(_fitter(tuple(kinds)), fit_schema(kinds))
+                .agg(*[F.sum(c).alias(c) for c in ("n", "w", *sums)])
+                .groupBy("task_id", "pt_d")
+                .agg(F.sum("n").alias("fit_rows"), F.sort_array(F.collect_list(F.struct("alpha", "w", *sums))).alias("points"))
+                .where((F.col("fit_rows") >= min_rows) & (F.size("points") >= min_alphas)))
+    return eligible.mapInArrow(_fitter(tuple(kinds)), fit_schema(kinds))
 
 
 ALPHA_GRID = [i / 4 for i in range(1, 17)]

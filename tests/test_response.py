@@ -128,3 +128,21 @@ def test_shape_flags_match_numpy(spark):
             inc = np.diff(f)
             assert getattr(out[p[0]], f"{kind}_monotone") == bool(np.all(inc >= -1e-12))
             assert getattr(out[p[0]], f"{kind}_diminishing") == bool(np.all(np.diff(inc) <= 1e-12))
+
+
+def test_many_sets_are_fitted_together_as_well_as_alone():
+    rng = np.random.default_rng(3)
+    points, ys = [], []
+    for n in rng.integers(2, 30, 40):
+        x, w = np.log(np.sort(rng.choice(np.arange(1, 65) / 8, n, replace=False))), rng.uniform(1, 300, n)
+        y = np.stack([rng.uniform(0, 3, n), 2 / (1 + np.exp(-(rng.uniform(0.5, 4) * x - 1)))])
+        points.append((x, w, w * y))
+        ys.append(y)
+    points.append((np.log([1.0, 2.0]), np.ones(2), np.zeros((2, 2))))
+    fits = resp.fit_curves(points)
+    assert fits.shape == (41, 2, 3) and (fits[-1, :, 0] == 0).all()
+    for (x, w, wy), y, fit in zip(points, ys, fits):
+        for k in range(2):
+            got = resp.curve_sse(x, w, wy[k], wy[k] * y[k], *fit[k])
+            assert got == pytest.approx(resp.curve_sse(x, w, wy[k], wy[k] * y[k], *resp.fit_curve(x, w, wy[k])), rel=1e-6, abs=1e-6)
+            assert got <= brute_force_min(x, w, y[k]) * 1.01 + 1e-6
