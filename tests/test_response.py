@@ -146,3 +146,10 @@ def test_many_sets_are_fitted_together_as_well_as_alone():
             got = resp.curve_sse(x, w, wy[k], wy[k] * y[k], *fit[k])
             assert got == pytest.approx(resp.curve_sse(x, w, wy[k], wy[k] * y[k], *resp.fit_curve(x, w, wy[k])), rel=1e-6, abs=1e-6)
             assert got <= brute_force_min(x, w, y[k]) * 1.01 + 1e-6
+
+
+def test_shape_check_needs_no_python_group_per_task_day(spark, fit_dir):
+    checked = response.response_shape_check(spark, fit_dir, "2026-06-08", "2026-06-08")
+    assert "FlatMapGroups" not in checked._jdf.queryExecution().optimizedPlan().toString()
+    r, = checked.collect()
+    assert r.cost_monotone and r.value_monotone and r.value_diminishing
