@@ -18,6 +18,7 @@ from slicecast.sources.traffic import day_span, read_slice_totals
 FIRST_SPLIT, LAST_SPLIT = 4, 44
 TIE = 1e-9
 TRIES = 20
+SHAPES_A_PART = 20_000  # 8 MB
 
 
 def level_shifts(slots: DataFrame) -> DataFrame:
@@ -77,8 +78,10 @@ def shape_segments(shapes: DataFrame, k: int = 6, seed: int = 1) -> DataFrame:
     k = min(k, shapes.select("shape").distinct().limit(k).count())
     if k < 2:
         return shapes.select("task_id", F.lit(0).alias("segment"), "shape", F.col("shape").alias("center"))
+    # Every step of every start sends the driver one set of sums a partition, so there are few.
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + shapes.count() // SHAPES_A_PART)
     distinct = (shapes.groupBy("shape").agg(F.count("*").cast("double").alias("tasks"))
-                .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shape").sortWithinPartitions("shape")
+                .repartition(parts, "shape").sortWithinPartitions("shape")
                 .select("tasks", array_to_vector("shape").alias("features")).persist())
     means = KMeans(k=k, initMode="random", maxIter=200, tol=0.0, weightCol="tasks", predictionCol="segment")
     best = min((means.copy({means.seed: seed + i}).fit(distinct) for i in range(TRIES)), key=lambda m: m.summary.trainingCost)

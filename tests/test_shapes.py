@@ -56,3 +56,17 @@ def test_segments_are_stable_and_centered(spark, sf001):
     for segment, center in centers.items():
         own = [r["shape"] for r in got if r.segment == segment]
         assert all(abs(sum(v) / len(own) - c) < 1e-4 for v, c in zip(zip(*own, strict=True), center, strict=True))
+
+
+def test_few_shapes_are_grouped_in_one_part(spark):
+    """Each step of a start then sends the driver the sums of a single task."""
+    r = random.Random(7)
+    rows = [(str(i), [r.random() for _ in range(48)]) for i in range(30)]
+    spark.sparkContext.setJobGroup("few-shapes", "")
+    try:
+        shapes.shape_segments(spark.createDataFrame(rows, "task_id string, shape array<double>"), k=2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    seen = spark.sparkContext.statusTracker()
+    last = seen.getJobInfo(max(seen.getJobIdsForGroup("few-shapes")))
+    assert [seen.getStageInfo(s).numTasks for s in last.stageIds if seen.getStageInfo(s)][-1] == 1
