@@ -68,8 +68,17 @@ def origin_features(spark: SparkSession, data_dir: str, start=SPAN[0], end=SPAN[
         "base_next_x_ratio12": F.col("base_next_f") * F.exp(F.col("obs12_ratio"))})
 
 
+def kept_origins(spark: SparkSession, data_dir: str, end, columns) -> DataFrame:
+    """``columns`` of all origins but the last of a day, written once: each pass of a fit and the forecast read them."""
+    rows = origin_features(spark, data_dir, end=end).where(F.col("time_slice") <= 46).select(*dict.fromkeys([*KEY, *columns]))
+    path = new_work_dir(spark, "origin_features")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def remaining_model_rows(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY, end=SPAN[1]) -> DataFrame:
-    df = origin_features(spark, data_dir, end=end).where(F.col("time_slice") <= 46)
+    """Held-out origins with ``pred_remain``, the forecasts it competes with and what followed."""
+    df = kept_origins(spark, data_dir, end, [*RATIO_FEATURES, "actual_remain", "base_remain", "pred_win48", "obs_cum", "actual_next", "base_next_f"])
     train, test = ml.split_by_day(df, as_date(split_day))
     model = ml.fit_ratio_regression(train.withColumn("_scale", F.col("base_remain") + 1.0),
                                     RATIO_FEATURES, "actual_remain", "base_remain", weight="_scale")
@@ -84,7 +93,7 @@ def remaining_traffic_model(spark: SparkSession, data_dir: str, split_day=SPLIT_
 
 def next_slice_traffic_model(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY, end=SPAN[1]) -> DataFrame:
     """Requests of the next slice learned from the state at each origin."""
-    df = origin_features(spark, data_dir, end=end).where(F.col("time_slice") <= 46)
+    df = kept_origins(spark, data_dir, end, [*COUNT_FEATURES, "actual_next"])
     train, test = ml.split_by_day(df, as_date(split_day))
     model = ml.fit_count_regression(train, COUNT_FEATURES, "actual_next")
     return (ml.predict_count_regression(model, test, "pred_next")

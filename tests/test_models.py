@@ -32,3 +32,9 @@ def test_zero_inflated_parts_of_one_group(spark):
     rows = spark.createDataFrame([(1.0, 8 if i % 4 == 0 else 0) for i in range(400)], "x double, y int")
     r = fit_zero_inflated(rows, ["x"], "y").transform(rows.limit(1)).first()
     assert (r.p_nonzero, r.magnitude, r.pred_win) == (pytest.approx(0.25, abs=1e-3), pytest.approx(8, abs=1e-3), pytest.approx(2, abs=1e-2))
+
+
+def test_next_slice_model_computes_its_features_once(spark, sf001):
+    """The forecast reads the rows that the fit has read, not the traffic behind them."""
+    plan = models.next_slice_traffic_model(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Aggregate" not in plan
