@@ -54,3 +54,13 @@ def test_normality_of_known_samples(spark):
 def test_point_metrics_match_reference_sql(spark, sf001):
     from slicecast.plans.forecast import point_metrics
     assert_matches_sql(point_metrics(spark, sf001), load("point_metrics"), sf001, ("predictor",))
+
+
+def test_dense_grid_reads_the_traffic_once(spark, sf001):
+    plan = backtest.dense_slice_grid(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
+def test_a_frame_as_long_as_the_day_keeps_no_rows(spark, sf001):
+    plan = backtest.remaining_forecast_dense(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RowFrame, -11" in plan and "RowFrame, -47" not in plan
