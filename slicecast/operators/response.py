@@ -35,6 +35,7 @@ C_RANGE = (-8.0, 8.0)
 
 
 LOWEST, HIGHEST = np.array([B_RANGE, C_RANGE]).T
+GRIDS = {cells: (np.linspace(*B_RANGE, cells), np.linspace(*C_RANGE, cells)) for cells in (41, 81)}
 FIT_BATCH = 128  # curves fitted together; their arrays stay within a few megabytes
 
 
@@ -44,27 +45,33 @@ def _sigmoid(z):
 
 def _explained(x, w, wy, cells: int) -> np.ndarray:
     """The error that the best ``a >= 0`` removes at each (b, c) of a grid, for each row of ``wy``."""
-    bs, cs = (np.exp(-v).astype(np.float32) for v in (np.outer(np.linspace(*B_RANGE, cells), x), np.linspace(*C_RANGE, cells)))
+    bs, cs = (np.exp(-v).astype(np.float32) for v in (np.outer(GRIDS[cells][0], x), GRIDS[cells][1]))
     s = (1 / (1 + bs[:, None, :] * cs[None, :, None])).reshape(-1, len(x))
     num = np.maximum(s @ wy.T.astype(np.float32), 0)
     den = (np.square(s) @ w.astype(np.float32))[:, None]
     return np.divide(num ** 2, den, out=np.zeros_like(num), where=den > 0).T.reshape(-1, cells, cells)
 
 
-def _starts(x, w, wy) -> tuple[np.ndarray, np.ndarray]:
-    """Where to start: every (b, c) of a coarse grid that explains more than its neighbours, with its row of ``wy``.
+def _starts(points) -> list[np.ndarray]:
+    """Where to start: every (b, c) of a coarse grid that explains more than its neighbours, after its set and its row of ``wy``.
 
-    Few alphas leave room for narrow minima, so their grid is finer.
+    Few alphas leave room for narrow minima, so their grid is finer. The grids of
+    all sets are searched for peaks together.
     """
-    cells = 81 if len(x) <= 16 else 41
-    gain = _explained(x, w, wy, cells)
-    around = np.pad(gain, ((0, 0), (1, 1), (1, 1)))
-    peak = gain > 0
-    for i, j in np.ndindex(3, 3):
-        if (i, j) != (1, 1):  # of equal neighbours the last one counts, so that a plateau gives few starts
-            peak &= (np.greater_equal if (i, j) < (1, 1) else np.greater)(gain, around[:, i:i + cells, j:j + cells])
-    row, i, j = np.nonzero(peak)
-    return row, np.stack([np.linspace(*B_RANGE, cells)[i], np.linspace(*C_RANGE, cells)[j]], axis=1)
+    few = np.array([len(x) <= 16 for x, _, _ in points])
+    found = []
+    for cells, sets in ((81, np.flatnonzero(few)), (41, np.flatnonzero(~few))):
+        around = np.zeros((len(sets), len(points[0][2]), cells + 2, cells + 2), np.float32)
+        gain = around[..., 1:-1, 1:-1]
+        for own, i in zip(gain, sets):
+            own[:] = _explained(*points[i], cells)
+        peak = gain > 0
+        for i, j in np.ndindex(3, 3):
+            if (i, j) != (1, 1):  # of equal neighbours the last one counts, so that a plateau gives few starts
+                peak &= (np.greater_equal if (i, j) < (1, 1) else np.greater)(gain, around[..., i:i + cells, j:j + cells])
+        of, row, i, j = np.nonzero(peak)
+        found.append((sets[of], row, np.stack([GRIDS[cells][0][i], GRIDS[cells][1][j]], axis=1)))
+    return [np.concatenate(part) for part in zip(*found)]
 
 
 def _slopes(at, x, w, wy):
@@ -132,10 +139,8 @@ def fit_curves(points: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.nd
     out[..., 1:] = LOWEST  # where no curve above 0 explains anything
     out[np.isnan(wy + x[:, None]).any(-1), 0] = np.nan
     with np.errstate(over="ignore", invalid="ignore"):
-        begun = [_starts(*p) for p in points]
-        of = np.repeat(np.arange(len(points)), [len(kind) for kind, _ in begun])
-        kind = np.concatenate([k for k, _ in begun])
-        err, at, a = _descend(np.concatenate([b for _, b in begun]), x[of], w[of], wy[of, kind])
+        of, kind, begun = _starts(points)
+        err, at, a = _descend(begun, x[of], w[of], wy[of, kind])
     last = np.argsort(-err, kind="stable")  # the lowest error is written last
     for i in last:
         out[of[i], kind[i]] = a[i], *at[i]
@@ -215,17 +220,16 @@ def fit_response_curves(log: DataFrame, start, end, hist_days: int = 7,
                         min_rows: int = 3, min_alphas: int = 2, kinds=KINDS) -> DataFrame:
     """Per-request curves (cost and value by default; ``win`` for the win rate)
     per task and day of ``start..end``, from the days before it only."""
-    m = alpha_moments(log, kinds)
+    # One exchange by task serves every grouping below, so the copies of the sums
+    # for each day of the look-back are never shuffled. Its explicit size also keeps
+    # adaptive execution from putting the compute-heavy fits, tiny in bytes, in one task.
+    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    m = alpha_moments(log.repartition(parts, "task_id"), kinds)
     served = (m.select("*", F.explode(F.sequence(F.lit(1), F.lit(hist_days))).alias("_lag"))
               .withColumn("pt_d", F.date_add("pt_d", F.col("_lag")))
               .where(F.col("pt_d").between(F.lit(start), F.lit(end))))
-    # The fits are compute-heavy but their input is tiny in bytes, so adaptive
-    # execution would coalesce them into one task; an explicit hash partitioning
-    # on the group key keeps them spread, and both groupings reuse it.
-    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sums = [f"{p}_{k}" for p in ("wy", "wyy") for k in kinds]
-    eligible = (served.repartition(parts, "task_id", "pt_d")
-                .groupBy("task_id", "pt_d", "alpha")
+    eligible = (served.groupBy("task_id", "pt_d", "alpha")
                 .agg(*[F.sum(c).alias(c) for c in ("n", "w", *sums)])
                 .groupBy("task_id", "pt_d")
                 .agg(F.sum("n").alias("fit_rows"), F.sort_array(F.collect_list(F.struct("alpha", "w", *sums))).alias("points"))

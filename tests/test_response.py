@@ -153,3 +153,9 @@ def test_shape_check_needs_no_python_group_per_task_day(spark, fit_dir):
     assert "FlatMapGroups" not in checked._jdf.queryExecution().optimizedPlan().toString()
     r, = checked.collect()
     assert r.cost_monotone and r.value_monotone and r.value_diminishing
+
+
+def test_sums_of_the_look_back_are_not_shuffled_once_a_day(spark, fit_dir):
+    """Behind the copies of each day's sums for the seven days they serve, no exchange follows."""
+    plan = response.response_curve_fit(spark, fit_dir, "2026-06-08", "2026-06-08")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate explode")]
