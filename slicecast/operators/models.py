@@ -130,7 +130,7 @@ def fit_zero_inflated(train: DataFrame, features: Sequence[str], label: str,
                       reg: float = 1e-4) -> ZeroInflatedModel:
     """Logistic regression on ``features`` for ``P(label > 0)``; least squares on
     ``magnitude_features`` (default the same) over the non-zero rows."""
-    data = train.withColumn("_nz", (F.col(label) > 0).cast("double")).persist()
+    data = train.withColumn("_nz", (F.col(label) > 0).cast("double"))
     clf = LogisticRegression(featuresCol="features", labelCol="_nz", probabilityCol="_prob",
                              rawPredictionCol="_raw", predictionCol="_cls", regParam=reg, maxIter=100)
     classifier = Pipeline(stages=[assembler(features), clf]).fit(data)
@@ -138,7 +138,6 @@ def fit_zero_inflated(train: DataFrame, features: Sequence[str], label: str,
     reg_stage = LinearRegression(featuresCol="features", labelCol="_yv", predictionCol="_mag",
                                  regParam=reg, maxIter=100)
     regressor = Pipeline(stages=[assembler(magnitude_features or features), reg_stage]).fit(nz)
-    data.unpersist()
     return ZeroInflatedModel(classifier, regressor)
 
 

@@ -68,23 +68,46 @@ def origin_features(spark: SparkSession, data_dir: str, start=SPAN[0], end=SPAN[
         "base_next_x_ratio12": F.col("base_next_f") * F.exp(F.col("obs12_ratio"))})
 
 
+def _kept(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written once and read back."""
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def kept_origins(spark: SparkSession, data_dir: str, end, columns) -> DataFrame:
     """``columns`` of all origins but the last of a day, written once: each pass of a fit and the forecast read them."""
-    rows = origin_features(spark, data_dir, end=end).where(F.col("time_slice") <= 46).select(*dict.fromkeys([*KEY, *columns]))
-    path = new_work_dir(spark, "origin_features")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows = origin_features(spark, data_dir, end=end).where(F.col("time_slice") <= 46)
+    return _kept(rows.select(*dict.fromkeys([*KEY, *columns])), "origin_features")
 
 
-def remaining_model_rows(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY, end=SPAN[1]) -> DataFrame:
-    """Held-out origins with ``pred_remain``, the forecasts it competes with and what followed."""
-    df = kept_origins(spark, data_dir, end, [*RATIO_FEATURES, "actual_remain", "base_remain", "pred_win48", "obs_cum", "actual_next", "base_next_f"])
-    train, test = ml.split_by_day(df, as_date(split_day))
+REMAINING_COLUMNS = [*RATIO_FEATURES, "actual_remain", "base_remain", "pred_win48", "obs_cum", "actual_next", "base_next_f"]
+NEXT_COLUMNS = [*COUNT_FEATURES, "actual_next"]
+
+
+def add_remaining(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``test`` with ``pred_remain``, the day's remaining requests as learned from ``train``."""
     model = ml.fit_ratio_regression(train.withColumn("_scale", F.col("base_remain") + 1.0),
                                     RATIO_FEATURES, "actual_remain", "base_remain", weight="_scale")
     return model.transform(test, "pred_remain")
 
 
+def add_next(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``test`` with ``pred_next``, the requests of the next slice as learned from ``train``."""
+    return ml.predict_count_regression(ml.fit_count_regression(train, COUNT_FEATURES, "actual_next"), test, "pred_next")
+
+
+def remaining_model_rows(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY, end=SPAN[1]) -> DataFrame:
+    """Held-out origins with ``pred_remain``, the forecasts it competes with and what followed."""
+    return add_remaining(*ml.split_by_day(kept_origins(spark, data_dir, end, REMAINING_COLUMNS), as_date(split_day)))
+
+
+def traffic_model_rows(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY, end=SPAN[1]) -> DataFrame:
+    """``remaining_model_rows`` with ``pred_next``; both models read the same stored origins."""
+    train, test = ml.split_by_day(kept_origins(spark, data_dir, end, [*REMAINING_COLUMNS, *NEXT_COLUMNS]), as_date(split_day))
+    return add_next(train, add_remaining(train, test))
+
+
 def remaining_traffic_model(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY) -> DataFrame:
     """Stage V1: the day's remaining requests learned from the state at each
     origin; one row per held-out origin."""
@@ -93,10 +116,7 @@ def remaining_traffic_model(spark: SparkSession, data_dir: str, split_day=SPLIT_
 
 def next_slice_traffic_model(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY, end=SPAN[1]) -> DataFrame:
     """Requests of the next slice learned from the state at each origin."""
-    df = kept_origins(spark, data_dir, end, [*COUNT_FEATURES, "actual_next"])
-    train, test = ml.split_by_day(df, as_date(split_day))
-    model = ml.fit_count_regression(train, COUNT_FEATURES, "actual_next")
-    return (ml.predict_count_regression(model, test, "pred_next")
+    return (add_next(*ml.split_by_day(kept_origins(spark, data_dir, end, NEXT_COLUMNS), as_date(split_day)))
             .select(*KEY, F.col("actual_next").cast("bigint").alias("actual_next"), "pred_next"))
 
 
@@ -151,7 +171,7 @@ def win_features(spark: SparkSession, data_dir: str, start=SPAN[0], end=SPAN[1])
 
 def zero_inflated_win_model(spark: SparkSession, data_dir: str, split_day=SPLIT_DAY, end=SPAN[1]) -> DataFrame:
     """Chance of any next-slice win times the expected wins when there are some."""
-    df = win_features(spark, data_dir, end=end)
+    df = _kept(win_features(spark, data_dir, end=end).select(*KEY, *WIN_FEATURES, *WIN_COUNT_FEATURES, "next_win"), "win_features")
     train, test = ml.split_by_day(df, as_date(split_day))
     model = ml.fit_zero_inflated(train, WIN_FEATURES, "next_win", WIN_COUNT_FEATURES)
     return (model.transform(test)

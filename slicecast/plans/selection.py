@@ -54,9 +54,7 @@ def bid_outcomes(spark: SparkSession, data_dir: str, split_day, end) -> DataFram
 
 def candidate_terms(spark: SparkSession, data_dir: str, split_day, end) -> DataFrame:
     """Per candidate: the terms that depend on its traffic forecast, on the held-out origins."""
-    rows = models.remaining_model_rows(spark, data_dir, split_day, end)
-    nxt = models.next_slice_traffic_model(spark, data_dir, split_day, end).select(*KEY, "pred_next")
-    df = rows.join(nxt, KEY, "left").where(F.col("actual_next").isNotNull())
+    df = models.traffic_model_rows(spark, data_dir, split_day, end).where(F.col("actual_next").isNotNull())
     df = df.join(bid_outcomes(spark, data_dir, split_day, end), KEY, "left")
     scale = F.exp(F.col("obs12_ratio"))
     long = df.select(

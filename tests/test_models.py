@@ -38,3 +38,15 @@ def test_next_slice_model_computes_its_features_once(spark, sf001):
     """The forecast reads the rows that the fit has read, not the traffic behind them."""
     plan = models.next_slice_traffic_model(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and "Aggregate" not in plan
+
+
+def test_both_traffic_models_read_the_same_stored_origins(spark, sf001):
+    """The forecasts of the rest of the day and of the next slice come from one scan, without a join."""
+    plan = models.traffic_model_rows(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 and "Join" not in plan
+
+
+def test_win_model_computes_its_features_once(spark, sf001):
+    """The forecast reads the rows that the fit has read, not the bid log behind them."""
+    plan = models.zero_inflated_win_model(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Aggregate" not in plan
