@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from slicecast.plans.landing import WAITS, landing_wait_backtest
+from slicecast.plans.landing import WAITS, hidden_traffic, landing_wait_backtest
 from slicecast.sources.tables import TRAFFIC
 
 FIRST = dt.date(2026, 6, 1)
@@ -63,3 +63,10 @@ def test_no_traffic_gives_a_row_for_each_wait(spark, tmp_path):
     spark.createDataFrame([], TRAFFIC).write.parquet(f"{tmp_path}/traffic.parquet")
     rows = landing_wait_backtest(spark, str(tmp_path)).collect()
     assert len(rows) == len(WAITS) + 1 and all(r.sample_cnt == 0 and r.wape is None and r.landed_rate is None for r in rows)
+
+
+def test_hidden_traffic_has_one_row_an_origin_for_all_waits(spark):
+    rows = [(t, FIRST + dt.timedelta(days=n), slot, req, at) for t, n, slot, req, at in _rows()]
+    hidden = hidden_traffic(spark.createDataFrame(rows, "task_id string, day date, slot int, req_cnt bigint, ingest_ts timestamp"))
+    keys = [tuple(r) for r in hidden.select("task_id", "pt_d", "time_slice").collect()]
+    assert len(set(keys)) == len(keys) > 48
