@@ -37,14 +37,14 @@ def traffic_slice_load(spark: SparkSession, data_dir: str, output_dir: str | Non
 def traffic_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily row counts by quarantine reason, repeat and late landing.
 
-    Repeats are found by counting copies per full raw row (one aggregation keyed
-    by every column, so a hot task spreads evenly); every copy but one is a
-    repeat. Invalid rows keep their reason on every copy. A valid row is late when it landed 24 hours or more after its slice
+    Repeats are found by counting copies per full raw row; every copy but one is
+    a repeat. Rows are dealt out by every column before they are counted: a hot
+    task spreads evenly, and no task gathers the rows of a whole file split, of
+    which hardly any are alike. Invalid rows keep their reason on every copy. A valid row is late when it landed 24 hours or more after its slice
     ended, computed on epoch microseconds so no session time zone is involved.
     """
-    raw = with_reason(read_table(spark, data_dir, "traffic"))
-    copies = (raw.groupBy(*RAW_COLUMNS, "reason", "day", "slot")
-              .agg(F.count(F.lit(1)).alias("_n")))
+    raw = read_table(spark, data_dir, "traffic").repartition(*RAW_COLUMNS)
+    copies = with_reason(raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n")))
     slice_end = (F.unix_date("day").cast("bigint") * 86_400_000_000
                  + (F.col("slot").cast("bigint") + 1) * 1_800_000_000)
     late = F.unix_micros("ingest_ts") >= slice_end + 86_400_000_000

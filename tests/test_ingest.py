@@ -11,7 +11,7 @@ from slicecast.plans import ingest
 from slicecast.plans.sql import load
 from slicecast.plans.ingest import SliceTotalStore
 from slicecast.sources.tables import TRAFFIC
-from slicecast.sources.traffic import outermost_day
+from slicecast.sources.traffic import outermost_day, read_slice_totals
 
 TS = dt.datetime(2026, 6, 2, 1, 0)
 
@@ -127,3 +127,16 @@ def test_outermost_days_have_a_valid_row(spark):
     assert outermost_day(raw) == dt.date(2026, 5, 12)
     assert outermost_day(raw, newest=False) == dt.date(2026, 5, 4)
     assert outermost_day(raw.where("req_cnt < 0")) is None
+
+
+def test_repeats_and_totals_share_one_exchange(spark, traffic_dir):
+    totals = read_slice_totals(spark, traffic_dir)
+    assert sorted((r.task_id, r.time_slice, r.req_cnt) for r in totals.collect()) == [("t1", 7, 15), ("t1", 8, 0), ("t2", 47, 3)]
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Final Plan")[-1].split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_quality_report_counts_copies_behind_the_exchange(spark, traffic_dir):
+    """Hardly any rows of a file split are alike, so no task should gather them before they are dealt out."""
+    plan = ingest.traffic_quality_report(spark, traffic_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
