@@ -97,13 +97,15 @@ class SliceTotalStore:
         typed = [F.unix_micros(c).alias(c) if c == "ingest_ts" else F.col(c) for c in RAW_COLUMNS]
         digest = F.unhex(F.sha2(F.to_json(F.struct(*typed)), 256))
         new = (valid_rows(raw_batch).withColumns({"row_id": digest, "pt_d": F.col("day")})
-               .join(known.select("pt_d", "row_id"), ["pt_d", "row_id"], "left_anti"))
+               .join(known.select("pt_d", "row_id"), ["pt_d", "row_id"], "left_anti")
+               .select("task_id", "day", "slot", "req_cnt", "ingest_ts", "row_id", "pt_d").persist())  # both tables are written from it
         old = self.totals().where(F.col("pt_d").isin(days))
         totals = (old.unionByName(roll_up(new)).groupBy("task_id", "pt_d", "time_slice")
                   .agg(F.sum("req_cnt").alias("req_cnt"), F.sum("row_cnt").alias("row_cnt"),
                        F.max("last_ingest_ts").alias("last_ingest_ts")))
         for name, table in (("totals", totals), ("rows", new.select("row_id", "pt_d"))):
             table.write.mode("overwrite").partitionBy("pt_d").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+        new.unpersist()
         seq = (ledger.agg(F.max("seq")).first()[0] or 0) + 1
         entries = self.spark.createDataFrame([(seq, batch_id, day) for day in days or [None]], self.LEDGER)
         entries.coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")

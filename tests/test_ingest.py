@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
 from slicecast.plans import ingest
@@ -140,3 +141,13 @@ def test_quality_report_counts_copies_behind_the_exchange(spark, traffic_dir):
     """Hardly any rows of a file split are alike, so no task should gather them before they are dealt out."""
     plan = ingest.traffic_quality_report(spark, traffic_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
+
+
+def test_merge_reads_its_batch_twice_at_most(spark, tmp_path):
+    """Once to find its days and once for both tables that it writes."""
+    read = spark.sparkContext.accumulator(0)
+    rows = [("t1", "20260601", str(slot), 10, "p1", TS) for slot in range(20)]
+    counted = F.udf(lambda task: read.add(1) is None, "boolean").asNondeterministic()
+    batch = spark.createDataFrame(rows, TRAFFIC).where(counted("task_id"))
+    SliceTotalStore(spark, str(tmp_path)).merge("b1", batch)
+    assert read.value <= 2 * len(rows)
