@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 
 from conftest import assert_matches_sql
+from slicecast.operators.bidgrid import bid_grid
 from slicecast.plans import bidlog, planning
 from slicecast.plans.sql import load
+from slicecast.sources.bid_log import read_bid_log
 from slicecast.sources.tables import BID_LOG, TASKS
 
 
@@ -113,3 +115,8 @@ def test_log_reports_match_reference_sql(spark, sf001, name, key):
     df = getattr(bidlog, name)(spark, sf001)
     assert df.count() > 0
     assert_matches_sql(df, load(name), sf001, key)
+
+
+def test_grid_adds_missing_slices_without_a_join(spark, log_dir):
+    plan = bid_grid(read_bid_log(spark, log_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("RepartitionByExpression") == 1
