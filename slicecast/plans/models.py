@@ -138,10 +138,10 @@ WIN_FEATURES = ["slot_frac", "alpha_f", "l_req", "l_win", "l_req_cum", "l_win_cu
 WIN_COUNT_FEATURES = ["win_f", "prev_win_f", "rate_x_req", "win_x_alpha", "mean_win_so_far"]
 
 
-def win_features(spark: SparkSession, data_dir: str, start=SPAN[0], end=SPAN[1]) -> DataFrame:
-    """Bid-grid origins with the bid and pacing state, labelled with next-slice wins."""
+def win_features(spark: SparkSession, data_dir: str, start=SPAN[0], end=SPAN[1], beside: DataFrame | None = None) -> DataFrame:
+    """Bid-grid origins with the bid and pacing state, labelled with next-slice wins, and what the grid gets from ``beside``."""
     s, e = as_date(start), as_date(end)
-    g = bidgrid.bid_grid(read_bid_log(spark, data_dir, s, e))
+    g = bidgrid.bid_grid(read_bid_log(spark, data_dir, s, e), beside)
     g = bidgrid.next_slice_labels(g)
     g = bidgrid.shifted_targets(g)
     st = bidgrid.pacing_state(g, read_tasks(spark, data_dir))
@@ -197,13 +197,16 @@ def outcome_rows(spark: SparkSession, data_dir: str, start=SPAN[0], end=SPAN[1])
 
     The bid of the next slice drives the next-slice outcomes; the request-
     weighted mean bid over the rest of the day drives the remaining ones. Both
-    windows are bounded by the day's 48 slices.
+    windows are bounded by the day's 48 slices. The forecasts join the bid grid
+    before its features are made, as one row per task-day.
     """
     s, e = as_date(start), as_date(end)
-    g = with_rest_of_day_bid(bidgrid.remaining_labels(win_features(spark, data_dir, s, e)))
-    traffic = origin_features(spark, data_dir, s, e).select(*KEY, "l_pred48", "l_base_next")
-    return (g.join(traffic, KEY, "left").fillna(0.0, ["l_pred48", "l_base_next"])
-            .withColumns({"next_traffic": F.col("l_base_next"), "remain_traffic": F.col("l_pred48")}))
+    forecasts = F.struct("time_slice", F.struct(F.col("l_base_next").alias("next"), F.col("l_pred48").alias("remain")))
+    traffic = (origin_features(spark, data_dir, s, e).groupBy("task_id", "pt_d")
+               .agg(F.map_from_entries(F.collect_set(forecasts)).alias("traffic")))
+    g = with_rest_of_day_bid(bidgrid.remaining_labels(win_features(spark, data_dir, s, e, traffic)))
+    return (g.withColumns({f"{h}_traffic": F.col(f"traffic.{h}") for h in HORIZONS}).drop("traffic")
+            .fillna(0.0, [f"{h}_traffic" for h in HORIZONS]))
 
 
 BID_FEATURES = ["la", "la_x_traffic", "la2"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from slicecast.operators import bidgrid
 from slicecast.plans import models
 
 
@@ -50,3 +51,24 @@ def test_win_model_computes_its_features_once(spark, sf001):
     """The forecast reads the rows that the fit has read, not the bid log behind them."""
     plan = models.zero_inflated_win_model(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and "Aggregate" not in plan
+
+
+def test_outcome_features_are_not_shuffled_to_meet_the_forecasts(spark, sf001):
+    """The bid features are made where the rows are written, behind every exchange of large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # the tasks are smaller, as usual, and the other tables are not
+    try:
+        plan = models.outcome_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning" not in plan.split(" Window [")[0] and "SortMergeJoin" in plan
+
+
+def test_grid_takes_values_from_day_maps(spark):
+    """Every slice gets its own value, and a slice or day without one gets NULL."""
+    log = spark.createDataFrame([("a", "2026-06-01", 3, 5, 5, 1, 1.0, 0.5, 0.1), ("b", "2026-06-01", 0, 5, 5, 1, 1.0, 0.5, 0.1)],
+                                "task_id string, pt_d string, time_slice int, req_cnt long, eligible_cnt long, win_cnt long, alpha double, cost double, value double")
+    log = log.withColumn("pt_d", F.to_date("pt_d"))
+    beside = log.where("task_id = 'a'").select("task_id", "pt_d", F.expr("map(3, 7.5D, 4, 8.5D)").alias("forecast"))
+    got = {(r.task_id, r.time_slice): r.forecast for r in bidgrid.bid_grid(log, beside).collect()}
+    assert len(got) == 96 and {k: v for k, v in got.items() if v is not None} == {("a", 3): 7.5, ("a", 4): 8.5}
